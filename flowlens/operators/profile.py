@@ -32,6 +32,9 @@ from flowlens.operators.quantiles import approx_quantiles, exact_quantiles
 
 INF = float("inf")
 
+# Kernel contributions further than this many bandwidths are below 1e-14.
+KERNEL_REACH = 8.0
+
 
 def _long(df: DataFrame, names: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
     """Unpivot ``names`` into (ids..., column, value double); NaN becomes NULL."""
@@ -448,25 +451,34 @@ def class_density(
     contrib = distinct.join(
         F.broadcast(params.select("label", "feature", "h", "lo", "step")), ["label", "feature"]
     )
-    kernels = F.transform(
-        F.sequence(F.lit(0), F.lit(grid - 1)),
-        lambda i: F.col("cnt")
-        * F.exp(
-            -F.pow(F.col("lo") + i * F.col("step") - F.col("value"), 2)
-            / (2 * F.col("h") * F.col("h"))
-        ),
+    # A value adds to the grid points within KERNEL_REACH bandwidths; beyond
+    # that its kernel is below exp(-KERNEL_REACH^2 / 2) and is left out.
+    reach = F.lit(KERNEL_REACH) * F.col("h")
+    first = F.greatest(F.lit(0), F.ceil((F.col("value") - reach - F.col("lo")) / F.col("step")))
+    last = F.least(F.lit(grid - 1), F.floor((F.col("value") + reach - F.col("lo")) / F.col("step")))
+    near = contrib.filter(first <= last).select(
+        "label",
+        "feature",
+        "value",
+        "cnt",
+        "h",
+        "lo",
+        "step",
+        F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("point"),
     )
-    sums = (
-        contrib.select("label", "feature", F.posexplode(kernels).alias("point", "k"))
-        .groupBy("label", "feature", "point")
-        .agg(F.sum("k").alias("ksum"))
+    gap = F.col("lo") + F.col("point") * F.col("step") - F.col("value")
+    kernel = F.col("cnt") * F.exp(-(gap * gap) / (2 * F.col("h") * F.col("h")))
+    sums = near.groupBy("label", "feature", "point").agg(F.sum(kernel).alias("ksum"))
+    points = params.select(
+        "label", "feature", "lo", "step", "scale",
+        F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point"),
     )
-    return sums.join(F.broadcast(params), ["label", "feature"]).select(
+    return points.join(sums, ["label", "feature", "point"], "left").select(
         "label",
         "feature",
         F.col("point").cast("int").alias("point"),
         (F.col("lo") + F.col("point") * F.col("step")).alias("x"),
-        (F.col("scale") * F.col("ksum")).alias("density"),
+        (F.col("scale") * F.coalesce(F.col("ksum"), F.lit(0.0))).alias("density"),
     )
 
 
