@@ -157,17 +157,3 @@ def average_precision(spark: SparkSession, root: str) -> DataFrame:
 
 def detector_comparison(spark: SparkSession, root: str) -> DataFrame:
     return M.comparison(scored_pairs(spark, root), "detector")
-
-
-def latest_detector_scores(spark: SparkSession, root: str) -> DataFrame:
-    """The current score per flow and detector (batch form of the merge job)."""
-    return D.latest_scores(read_table(spark, root, DETECTOR_SCORES))
-
-
-# The latest row per flow and detector, ties to the larger score_id.
-LATEST_DETECTOR_SCORES_SQL = """
-SELECT flow_id, detector, score_id, score, scored_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY flow_id, detector
-                               ORDER BY scored_at DESC, score_id DESC) AS rn
-  FROM detector_scores) WHERE rn = 1
-"""

@@ -70,7 +70,8 @@ def stratified_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_folds(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
-    train = split_rows(spark, root).filter(F.col("split") == "train")
+    """Scaled training rows with their fold (folds depend only on flow_id and class)."""
+    train = scaled_splits(spark, root).filter(F.col("split") == "train")
     return S.stratified_folds(train, "y", k, seed)
 
 
