@@ -19,8 +19,7 @@ from flowlens.functions.columns import FLOW_ID, LABEL, col, numeric_columns
 from flowlens.operators import features as X
 from flowlens.operators import sampling as S
 from flowlens.plans.common import cleaned_flows, raw_flows
-from flowlens.session import run_dir
-from flowlens.sources.tables import parquet_scan
+from flowlens.sources.sinks import materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,13 +27,6 @@ BENIGN_CAP = 200_000
 SAMPLE_CAP = 2_000
 
 
-def materialize(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a new folder below the shared folder and read it back."""
-    path = f"{run_dir(df.sparkSession, job)}/table"
-    df.write.mode("overwrite").parquet(path)
-    return parquet_scan(df.sparkSession, path)
-
-
 def feature_names(spark: SparkSession, root: str) -> list[str]:
     return numeric_columns(cleaned_flows(spark, root))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flowlens.session import run_dir
+
 
 def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite ``path`` with ``df`` as a Parquet folder."""
@@ -41,3 +43,14 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
         .schema(schema)
         .csv(path)
     )
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared folder and read it back.
+
+    Later steps start from the written table instead of the lineage, so a
+    lost executor recomputes nothing before this point.
+    """
+    path = f"{run_dir(df.sparkSession, job)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
