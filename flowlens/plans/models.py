@@ -88,8 +88,8 @@ def cv_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _fit_forest(spark: SparkSession, root: str):
-    splits = scaled_splits(spark, root)
+def _fit_forest(spark: SparkSession, root: str, splits: DataFrame | None = None):
+    splits = splits if splits is not None else scaled_splits(spark, root)
     names = feature_names(spark, root)
     benign = splits.filter((F.col("split") == "train") & (F.col("y") == 0))
     nodes, psi = I.fit_forest(benign, names)
@@ -142,7 +142,7 @@ def model_comparison(spark: SparkSession, root: str, out_dir: str | None = None)
     lr = L.score_logistic(test, model).select(
         F.lit("Logistic Regression").alias("model"), FLOW_ID, "y", "score", "pred"
     )
-    _, names, nodes, psi = _fit_forest(spark, root)
+    _, names, nodes, psi = _fit_forest(spark, root, splits)
     forest = I.score_forest(test, I.load_forest(nodes), names, F.col("scaled"), psi).select(
         F.lit("Isolation Forest").alias("model"),
         FLOW_ID,
