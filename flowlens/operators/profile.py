@@ -49,6 +49,12 @@ def table_shape(df: DataFrame) -> tuple[int, int]:
     return df.count(), len(df.columns)
 
 
+def type_name(data_type) -> str:
+    """Spark's lower-case type name; both timestamp flavours read as 'timestamp'."""
+    name = data_type.simpleString()
+    return "timestamp" if name.startswith("timestamp") else name
+
+
 def schema_info(df: DataFrame) -> DataFrame:
     """Position, name, Spark type and non-missing count of every column."""
     floating = set(double_columns(df))
@@ -59,7 +65,7 @@ def schema_info(df: DataFrame) -> DataFrame:
         ]
     )
     meta = [
-        (i + 1, f.name, f.dataType.simpleString(), f"c{i}") for i, f in enumerate(df.schema.fields)
+        (i + 1, f.name, type_name(f.dataType), f"c{i}") for i, f in enumerate(df.schema.fields)
     ]
     stacked = F.explode(
         F.array(

@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 # The cleaning recipe over flow_records: fill the byte rate, drop nine columns,
 # make non-finite doubles NULL, drop rows without a rate, keep rows whose
 # checked features are all present and non-negative.
-CLEANED_FLOWS_SQL = """
+PREPARED_FLOWS_SQL = """
 WITH filled AS (
   SELECT * EXCLUDE (bwd_psh_flags, bwd_urg_flags, fwd_avg_bytes_bulk, fwd_avg_packets_bulk,
                     fwd_avg_bulk_rate, bwd_avg_bytes_bulk, bwd_avg_packets_bulk,
@@ -52,9 +52,12 @@ WITH filled AS (
     CASE WHEN isfinite(idle_max) THEN idle_max END AS idle_max,
     CASE WHEN isfinite(idle_min) THEN idle_min END AS idle_min)
   FROM filled
-), prepared AS (
-  SELECT * FROM finite WHERE flow_bytes_s IS NOT NULL
 )
+SELECT * FROM finite WHERE flow_bytes_s IS NOT NULL
+"""
+
+CLEANED_FLOWS_SQL = f"""
+WITH prepared AS ({PREPARED_FLOWS_SQL})
 SELECT * FROM prepared
 WHERE coalesce(src_port >= 0 AND destination_port >= 0 AND protocol >= 0
   AND flow_duration >= 0 AND total_fwd_packets >= 0 AND total_backward_packets >= 0
@@ -87,6 +90,107 @@ SELECT flow_id, label, CAST(label <> 'BENIGN' AS INTEGER) AS y
 FROM cleaned WHERE label IS NOT NULL
 """
 
+# The raw flow table's columns and their SQL types, in table order.
+RAW_COLUMNS = (
+    ("flow_id", "bigint"), ("meta_source", "string"), ("src_ip", "string"),
+    ("src_port", "bigint"), ("dst_ip", "string"), ("destination_port", "bigint"),
+    ("protocol", "bigint"), ("flow_start", "timestamp"), ("flow_duration", "bigint"),
+    ("total_fwd_packets", "bigint"), ("total_backward_packets", "bigint"),
+    ("total_length_fwd_packets", "bigint"), ("total_length_bwd_packets", "bigint"),
+    ("flow_bytes_s", "double"), ("flow_packets_s", "double"), ("packet_length_mean", "double"),
+    ("flow_iat_mean", "double"), ("fwd_iat_max", "double"), ("bwd_iat_std", "double"),
+    ("fwd_psh_flags", "bigint"), ("bwd_psh_flags", "bigint"), ("fwd_urg_flags", "bigint"),
+    ("bwd_urg_flags", "bigint"), ("fin_flag_count", "bigint"), ("syn_flag_count", "bigint"),
+    ("rst_flag_count", "bigint"), ("psh_flag_count", "bigint"), ("ack_flag_count", "bigint"),
+    ("urg_flag_count", "bigint"), ("cwe_flag_count", "bigint"), ("ece_flag_count", "bigint"),
+    ("fwd_header_length", "bigint"), ("bwd_header_length", "bigint"),
+    ("fwd_header_length_1", "bigint"), ("act_data_pkt_fwd", "bigint"),
+    ("min_seg_size_forward", "bigint"), ("avg_fwd_segment_size", "double"),
+    ("avg_bwd_segment_size", "double"), ("fwd_avg_bytes_bulk", "bigint"),
+    ("fwd_avg_packets_bulk", "bigint"), ("fwd_avg_bulk_rate", "bigint"),
+    ("bwd_avg_bytes_bulk", "bigint"), ("bwd_avg_packets_bulk", "bigint"),
+    ("bwd_avg_bulk_rate", "bigint"), ("subflow_fwd_bytes", "bigint"),
+    ("subflow_bwd_bytes", "bigint"), ("init_win_bytes_forward", "bigint"),
+    ("init_win_bytes_backward", "bigint"), ("active_mean", "double"), ("active_std", "double"),
+    ("active_max", "double"), ("active_min", "double"), ("idle_mean", "double"),
+    ("idle_std", "double"), ("idle_max", "double"), ("idle_min", "double"),
+    ("label", "string"), ("ingested_at", "timestamp"),
+)
+
+
+def _missing(name: str, typ: str) -> str:
+    return f"{name} IS NULL" + (f" OR isnan({name})" if typ == "double" else "")
+
+
+# Missing (NULL or NaN) cells per raw column, columns with some only.
+MISSING_COUNTS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {_missing(c, t)}) AS missing FROM flow_records"
+    for c, t in RAW_COLUMNS
+) + ") WHERE missing > 0"
+
+# Position, name, type and non-missing cells of every raw column.
+SCHEMA_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS name, '{t}' AS type, "
+    f"count(*) FILTER (WHERE NOT ({_missing(c, t)})) AS non_missing FROM flow_records"
+    for i, (c, t) in enumerate(RAW_COLUMNS)
+)
+
+# +Infinity, -Infinity, NaN and NULL cells per double column with a non-finite cell.
+INF_CELL_COUNTS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} = 'inf'::DOUBLE) AS pos_inf, "
+    f"count(*) FILTER (WHERE {c} = '-inf'::DOUBLE) AS neg_inf, "
+    f"count(*) FILTER (WHERE isnan({c})) AS nan, count(*) FILTER (WHERE {c} IS NULL) AS nulls "
+    f"FROM flow_records"
+    for c, t in RAW_COLUMNS
+    if t == "double"
+) + ") WHERE pos_inf + neg_inf + nan > 0"
+
+
+def _constant(name: str, typ: str) -> str:
+    present = f"NOT isnan({name})" if typ == "double" else "TRUE"
+    return (
+        f"SELECT '{name}' AS \"column\", CAST(min({name}) FILTER (WHERE {present}) AS VARCHAR) AS value, "
+        f"min({name}) FILTER (WHERE {present}) = max({name}) FILTER (WHERE {present}) AS same "
+        f"FROM flow_records"
+    )
+
+
+# Raw columns whose non-missing values are all equal, with the value as text.
+CONSTANT_COLUMNS_SQL = (
+    'SELECT "column", value FROM ('
+    + " UNION ALL ".join(_constant(c, t) for c, t in RAW_COLUMNS if t != "timestamp")
+    + ") WHERE same"
+)
+
+# Rows with any missing cell, NaN cells shown as NULL.
+ROWS_WITH_MISSING_SQL = (
+    "SELECT "
+    + ", ".join(
+        f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if t == "double" else c
+        for c, t in RAW_COLUMNS
+    )
+    + " FROM flow_records WHERE "
+    + " OR ".join(f"({_missing(c, t)})" for c, t in RAW_COLUMNS)
+)
+
+_CHECKED = [
+    c for c, t in RAW_COLUMNS
+    if t in ("bigint", "double") and c != "flow_id"
+    and c not in ("flow_iat_mean", "fwd_iat_max", "bwd_iat_std")
+    and c not in ("bwd_psh_flags", "bwd_urg_flags", "fwd_avg_bytes_bulk", "fwd_avg_packets_bulk",
+                  "fwd_avg_bulk_rate", "bwd_avg_bytes_bulk", "bwd_avg_packets_bulk",
+                  "bwd_avg_bulk_rate", "fwd_header_length_1")
+]
+
+# Per checked feature, rows below 0 and rows missing after steps 1-4 of cleaning.
+NEGATIVE_VALUE_COUNTS_SQL = f"""
+WITH prepared AS ({PREPARED_FLOWS_SQL})
+SELECT * FROM (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} < 0) AS negative, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS missing FROM prepared"
+    for c in _CHECKED
+) + ") WHERE negative + missing > 0"
+
 # Distinct raw labels with row counts.
 DISTINCT_LABELS_SQL = """
 SELECT label, count(*) AS rows FROM flow_records GROUP BY label
