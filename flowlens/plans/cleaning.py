@@ -173,6 +173,15 @@ ROWS_WITH_MISSING_SQL = (
     + " OR ".join(f"({_missing(c, t)})" for c, t in RAW_COLUMNS)
 )
 
+# The 42 features of the cleaned table, in table order.
+CLEANED_FEATURES = [
+    c for c, t in RAW_COLUMNS
+    if t in ("bigint", "double") and c != "flow_id"
+    and c not in ("bwd_psh_flags", "bwd_urg_flags", "fwd_avg_bytes_bulk", "fwd_avg_packets_bulk",
+                  "fwd_avg_bulk_rate", "bwd_avg_bytes_bulk", "bwd_avg_packets_bulk",
+                  "bwd_avg_bulk_rate", "fwd_header_length_1")
+]
+
 _CHECKED = [
     c for c, t in RAW_COLUMNS
     if t in ("bigint", "double") and c != "flow_id"
@@ -191,6 +200,14 @@ SELECT * FROM (""" + " UNION ALL ".join(
     for c in _CHECKED
 ) + ") WHERE negative + missing > 0"
 
+# The cleaned table's numeric features in order, with their name family.
+NUMERIC_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS \"column\", "
+    + ("'iat'" if "iat" in c else "'packet'" if "packet" in c else "CAST(NULL AS VARCHAR)")
+    + " AS family"
+    for i, c in enumerate(CLEANED_FEATURES)
+)
+
 # Distinct raw labels with row counts.
 DISTINCT_LABELS_SQL = """
 SELECT label, count(*) AS rows FROM flow_records GROUP BY label

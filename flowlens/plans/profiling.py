@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.columns import BENIGN, LABEL, col
+from flowlens.functions.columns import BENIGN, LABEL, PLOT_FEATURES, col
 from flowlens.operators import correlation as R
 from flowlens.operators import profile as P
-from flowlens.plans.cleaning import CLEANED_FLOWS_SQL
+from flowlens.plans.cleaning import CLEANED_FEATURES, CLEANED_FLOWS_SQL
 from flowlens.plans.common import capture_files, cleaned_flows
 
 # Per non-NULL label of the cleaned flows, rows with a destination port.
@@ -110,6 +110,74 @@ GROUP BY d.day_name
 """
 
 
+_LONG_FEATURES_SQL = f"""
+WITH cleaned AS ({CLEANED_FLOWS_SQL})
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", CAST({c} AS DOUBLE) AS v FROM cleaned WHERE {c} IS NOT NULL"
+    for c in CLEANED_FEATURES
+)
+
+# count, mean, sample std, min, interpolated quartiles and max per feature.
+DESCRIBE_FEATURES_SQL = f"""
+WITH long AS ({_LONG_FEATURES_SQL})
+SELECT "column", count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50,
+       quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM long GROUP BY "column"
+"""
+
+# Features whose |z| > 3 outliers exceed 5% of the cleaned rows.
+OUTLIER_SCAN_SQL = f"""
+WITH cleaned AS ({CLEANED_FLOWS_SQL}),
+long AS ({_LONG_FEATURES_SQL}),
+stats AS (SELECT "column", avg(v) AS m, stddev_samp(v) AS s FROM long GROUP BY "column"),
+total AS (SELECT count(*) AS n FROM cleaned)
+SELECT l."column", count(*) AS outliers, count(*) * 1.0 / any_value(total.n) AS share
+FROM long l JOIN stats USING ("column"), total
+WHERE stats.s > 0 AND abs((l.v - stats.m) / stats.s) > 3
+GROUP BY l."column" HAVING count(*) > 0.05 * any_value(total.n)
+"""
+
+_PAIR_BINS = [
+    f"CASE WHEN hi{i} = lo{i} THEN 1 ELSE CAST(least(floor(32.0 * (CAST({c} AS DOUBLE) - lo{i}) "
+    f"/ (hi{i} - lo{i})) + 1, 32) AS INTEGER) END AS b{i}"
+    for i, c in enumerate(PLOT_FEATURES)
+]
+
+# Binned joint counts per label for the 15 pairs of the six plot features.
+PAIR_GRID_SQL = f"""
+WITH cleaned AS ({CLEANED_FLOWS_SQL}),
+base AS (SELECT * FROM cleaned WHERE label IS NOT NULL AND {" AND ".join(f"{c} IS NOT NULL" for c in PLOT_FEATURES)}),
+r AS (SELECT {", ".join(f"min(CAST({c} AS DOUBLE)) AS lo{i}, max(CAST({c} AS DOUBLE)) AS hi{i}" for i, c in enumerate(PLOT_FEATURES))} FROM base),
+b AS (SELECT label, {", ".join(_PAIR_BINS)} FROM base, r)
+""" + " UNION ALL ".join(
+    f"SELECT label, '{x}' AS feature_x, '{y}' AS feature_y, b{i} AS bin_x, b{j} AS bin_y, "
+    f"count(*) AS rows FROM b GROUP BY label, b{i}, b{j}"
+    for i, x in enumerate(PLOT_FEATURES)
+    for j, y in enumerate(PLOT_FEATURES)
+    if i < j
+)
+
+_PAIRS_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+    f"CASE WHEN count({a} * 0 + {b} * 0) >= 2 "
+    f"AND min(CAST({a} AS DOUBLE)) FILTER (WHERE {b} IS NOT NULL) "
+    f"< max(CAST({a} AS DOUBLE)) FILTER (WHERE {b} IS NOT NULL) "
+    f"AND min(CAST({b} AS DOUBLE)) FILTER (WHERE {a} IS NOT NULL) "
+    f"< max(CAST({b} AS DOUBLE)) FILTER (WHERE {a} IS NOT NULL) "
+    f"THEN corr(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) END AS r FROM cleaned"
+    for a in CLEANED_FEATURES
+    for b in CLEANED_FEATURES
+)
+
+# Pairwise-complete Pearson r of every ordered pair of features.
+CORRELATION_MATRIX_SQL = f"""
+WITH cleaned AS ({CLEANED_FLOWS_SQL})
+SELECT col_a, col_b, CASE WHEN col_a = col_b AND r IS NOT NULL THEN 1.0 ELSE r END AS r
+FROM ({_PAIRS_SQL})
+"""
+
+
 def label_counts(spark: SparkSession, root: str) -> DataFrame:
     return P.label_counts(cleaned_flows(spark, root))
 
