@@ -104,3 +104,21 @@ def test_source_tag_and_headers(spark, tiny):
     repeated = fields[fields.trimmed == "Fwd Header Length"].sort_values(["file_path", "position"])
     for _, g in repeated.groupby("file_path"):
         assert g.name.tolist() == ["Fwd Header Length", "Fwd Header Length.1"]
+
+
+def test_csv_folder_matches_stored_lines(spark, data_dir, tmp_path):
+    """Files written from the stored lines read back to the same flows."""
+    from flowlens.sources.csv_files import csv_glob_scan
+
+    lines = pd.read_parquet(f"{data_dir}/odd/capture_lines.parquet")
+    folder = tmp_path / "captures"
+    folder.mkdir()
+    for path, g in lines.sort_values("line_no").groupby("file_path"):
+        name = path.rsplit("/", 1)[-1]
+        (folder / name).write_text("\n".join(g.line) + "\n", encoding="utf-8")
+    flows, _ = csv_glob_scan(spark, str(folder))
+    stored, _ = parse_capture_lines(spark.read.parquet(f"{data_dir}/odd/capture_lines.parquet"))
+    a = flows.drop("line_id")
+    b = stored.drop("line_id")
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
