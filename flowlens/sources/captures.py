@@ -92,6 +92,12 @@ def trim_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def trimmed_fields(line: Column) -> Column:
+    """Comma-separated fields with surrounding white space removed, one regex per line."""
+    squeezed = F.regexp_replace(F.regexp_replace(line, r"\s*,\s*", ","), r"^\s+|\s+$", "")
+    return split_fields(squeezed)
+
+
 def split_fields(line: Column) -> Column:
     """Comma-separated fields, empty trailing fields kept."""
     return F.split(line, ",", -1)
@@ -215,13 +221,16 @@ def parse_with_headers(
     ``header_line_no, header_trimmed, width, field_index`` (see
     :func:`column_index` and :func:`header_layout`).
     """
-    trimmed = F.transform(split_fields(F.col("line")), trim_ws)
-    joined = joined.withColumn("_fields", trimmed)
+    joined = joined.withColumn("_fields", trimmed_fields(F.col("line")))
     data = joined.filter(F.col("line_no") != F.col("header_line_no")).filter(
         F.col("_fields") != F.col("header_trimmed")
     )
     good = F.size("_fields") == F.col("width")
-    cells = F.transform(F.col("field_index"), lambda i: F.try_element_at(F.col("_fields"), i))
+    # One element lookup per output column: the split line is computed once
+    # per row (inside a lambda Spark would re-evaluate it for every column).
+    cells = F.array(
+        *[F.try_element_at(F.col("_fields"), F.col("field_index")[i]) for i in range(len(columns))]
+    )
     staged = data.filter(good).select(
         "line_id",
         capture_name(F.col("file_path"), suffix).alias("meta_source"),
@@ -289,7 +298,7 @@ def source_tags(
     """Per file: base name, capture name and number of non-header lines."""
     headers = file_headers(lines).select("file_path", "header_line_no", "header_trimmed")
     header_side = bounded_broadcast(headers, max_broadcast_headers)
-    trimmed = F.transform(split_fields(F.col("line")), trim_ws)
+    trimmed = trimmed_fields(F.col("line"))
     is_data = (F.col("line_no") != F.col("header_line_no")) & (trimmed != F.col("header_trimmed"))
     counts = (
         lines.join(header_side, "file_path")
