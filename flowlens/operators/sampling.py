@@ -17,7 +17,9 @@ bucket, so each window covers one bucket.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,13 +125,12 @@ def cap_groups(
 def split_quotas(sizes: dict, test_share: float) -> dict:
     """Train rows per class: floor shares of the train size, leftovers by largest
     remainder (ties to the smaller class value)."""
-    import math
-
     n = sum(sizes.values())
     for g, c in sizes.items():
         if c < 2:
             raise ValueError(f"class {g!r} has {c} rows; each class needs at least 2")
-    test = math.ceil(test_share * n)
+    # Exact rational arithmetic: 0.2 * n must not round up past a whole number.
+    test = math.ceil(Fraction(str(test_share)) * n)
     train = n - test
     base = {g: (train * c) // n for g, c in sizes.items()}
     left = train - sum(base.values())

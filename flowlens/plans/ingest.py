@@ -32,6 +32,23 @@ GROUP BY l.file_path
 """
 
 
+# Each file's header fields: position, raw text, trimmed, and '.k' for repeats.
+HEADER_NORMALIZE_SQL = """
+WITH firsts AS (
+  SELECT file_path, arg_min(line, line_no) AS header FROM capture_lines GROUP BY file_path),
+f AS (
+  SELECT file_path, unnest(string_split(header, ',')) AS raw_name,
+         unnest(generate_series(1, len(string_split(header, ',')))) AS position
+  FROM firsts),
+t AS (SELECT file_path, CAST(position AS INTEGER) AS position, raw_name, trim(raw_name) AS trimmed,
+             row_number() OVER (PARTITION BY file_path, trim(raw_name) ORDER BY position) - 1 AS k
+      FROM f)
+SELECT file_path, position, raw_name, trimmed,
+       CASE WHEN k = 0 THEN trimmed ELSE trimmed || '.' || CAST(k AS VARCHAR) END AS name
+FROM t
+"""
+
+
 def capture_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CAPTURE_LINES)
 

@@ -18,11 +18,51 @@ from pyspark.sql import functions as F
 from flowlens.functions.columns import FLOW_ID, LABEL, col, numeric_columns
 from flowlens.operators import features as X
 from flowlens.operators import sampling as S
+from flowlens.plans.cleaning import CLEANED_FEATURES, CLEANED_FLOWS_SQL
 from flowlens.plans.common import cleaned_flows, raw_flows
 from flowlens.sources.sinks import materialize
 
 log = logging.getLogger(__name__)
 
+_COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in CLEANED_FEATURES)
+
+# Class sizes through rebalancing and the stratified split (benign capped at 200,000;
+# test size ceil(0.2 n); train rows by floor share plus largest remainder).
+_SPLIT_SIZES_SQL = f"""
+WITH cleaned AS ({CLEANED_FLOWS_SQL}),
+fv AS (SELECT CAST(label <> 'BENIGN' AS INTEGER) AS y FROM cleaned
+       WHERE label IS NOT NULL AND {_COMPLETE}),
+modelled AS (SELECT y, count(*) AS m FROM fv GROUP BY y),
+reb AS (SELECT y, m, CASE WHEN y = 0 THEN least(m, 200000) ELSE m END AS n_c FROM modelled),
+tot AS (SELECT sum(n_c) AS n, sum(n_c) - CAST(ceil(sum(n_c) * 2 / 10.0) AS BIGINT) AS t FROM reb),
+base AS (SELECT y, m, n_c, n, t, (t * n_c) // n AS fl, (t * n_c) % n AS rem FROM reb, tot),
+ranked AS (SELECT *, row_number() OVER (ORDER BY rem DESC, y) AS rk,
+                  t - sum(fl) OVER () AS spare FROM base)
+SELECT y, m, n_c, fl + CASE WHEN rk <= spare THEN 1 ELSE 0 END AS train FROM ranked
+"""
+
+# Balanced weights of the training rows per class.
+CLASS_WEIGHTS_SQL = f"""
+WITH s AS ({_SPLIT_SIZES_SQL})
+SELECT CAST(y AS INTEGER) AS y, CAST(train AS BIGINT) AS rows,
+       sum(train) OVER () * 1.0 / (count(*) OVER () * train) AS weight
+FROM s WHERE train > 0
+"""
+
+# Rows, columns and attack rate per stage, from the same class sizes.
+STAGE_SHAPES_SQL = f"""
+WITH s AS ({_SPLIT_SIZES_SQL}),
+c AS ({CLEANED_FLOWS_SQL})
+SELECT 'loaded' AS stage, CAST(count(*) AS BIGINT) AS rows, 58 AS columns,
+       CAST(NULL AS DOUBLE) AS attack_rate FROM flow_records
+UNION ALL SELECT 'cleaned', CAST(count(*) AS BIGINT), 49, CAST(NULL AS DOUBLE) FROM c
+UNION ALL SELECT 'modelled', CAST(sum(m) AS BIGINT), 42, sum(m * y) * 1.0 / sum(m) FROM s
+UNION ALL SELECT 'rebalanced', CAST(sum(n_c) AS BIGINT), 42, sum(n_c * y) * 1.0 / sum(n_c) FROM s
+UNION ALL SELECT 'train', CAST(sum(train) AS BIGINT), 42, sum(train * y) * 1.0 / sum(train) FROM s
+UNION ALL SELECT 'test', CAST(sum(n_c - train) AS BIGINT), 42,
+                 sum((n_c - train) * y) * 1.0 / sum(n_c - train) FROM s
+"""
+
 BENIGN_CAP = 200_000
 SAMPLE_CAP = 2_000
 
