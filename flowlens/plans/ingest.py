@@ -49,6 +49,85 @@ FROM t
 """
 
 
+def _sql_name(x: str) -> str:
+    return (
+        f"regexp_replace(regexp_replace(lower({x}), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g')"
+    )
+
+
+def _sql_double(cell: str) -> str:
+    missing = ", ".join(f"'{t}'" for t in K.MISSING_TOKENS)
+    pos = ", ".join(f"'{t}'" for t in K.POS_INF_TOKENS)
+    neg = ", ".join(f"'{t}'" for t in K.NEG_INF_TOKENS)
+    return (
+        f"(CASE WHEN {cell} IN ({missing}) THEN NULL WHEN {cell} IN ({pos}) THEN 'inf'::DOUBLE "
+        f"WHEN {cell} IN ({neg}) THEN '-inf'::DOUBLE "
+        f"WHEN isnan(TRY_CAST({cell} AS DOUBLE)) THEN NULL ELSE TRY_CAST({cell} AS DOUBLE) END)"
+    )
+
+
+def _sql_cell(name: str, typ: str) -> str:
+    cell = f"f[list_position(n, '{name}')]"
+    if typ == "string":
+        return f"{cell} AS {name}"
+    d = _sql_double(cell)
+    if typ == "double":
+        return f"{d} AS {name}"
+    return (
+        f"(CASE WHEN regexp_full_match({cell}, '[+-]?[0-9]+') THEN TRY_CAST({cell} AS BIGINT) "
+        f"WHEN {d} = floor({d}) AND abs({d}) < 9.2e18 THEN CAST({d} AS BIGINT) END) AS {name}"
+    )
+
+
+# Capture lines parsed into the typed flow table: header per file, names trimmed,
+# de-duplicated and normalized, cells mapped by name, tokens parsed.
+CAPTURE_INGEST_SQL = f"""
+WITH firsts AS (
+  SELECT file_path, arg_min(line, line_no) AS header, min(line_no) AS hno
+  FROM capture_lines GROUP BY file_path),
+hdr AS (
+  SELECT file_path, hno, list_transform(string_split(header, ','), lambda x: trim(x)) AS h
+  FROM firsts),
+names AS (
+  SELECT file_path, hno, h, list_transform(
+    list_transform(h, lambda x, i: CASE WHEN len(list_filter(h[1:i-1], lambda y: y = x)) = 0
+      THEN x ELSE x || '.' || len(list_filter(h[1:i-1], lambda y: y = x)) END),
+    lambda z: {_sql_name("z")}) AS n
+  FROM hdr),
+data AS (
+  SELECT l.line_id, l.file_path, names.n,
+         list_transform(string_split(l.line, ','), lambda x: trim(x)) AS f, names.h, names.hno,
+         l.line_no
+  FROM capture_lines l JOIN names USING (file_path))
+SELECT line_id,
+       replace(regexp_extract(file_path, '[^/]*$'), '.pcap_ISCX.csv', '') AS meta_source,
+       {", ".join(_sql_cell(c, t) for c, t in K.FLOW_COLUMNS)}
+FROM data
+WHERE line_no <> hno AND f <> h AND len(f) = len(h)
+"""
+
+_RAW_DROP = [
+    c for c, _ in K.FLOW_COLUMNS
+    if c in ("bwd_psh_flags", "bwd_urg_flags", "fwd_header_length_1") or "bulk" in c
+]
+_RAW_KEPT = [(c, t) for c, t in K.FLOW_COLUMNS if c not in _RAW_DROP]
+
+# Parsed capture rows cleaned by the recipe (every 'iat' column exempt).
+RAW_TO_CLEANED_SQL = f"""
+WITH parsed AS ({CAPTURE_INGEST_SQL}),
+fin AS (
+  SELECT line_id, meta_source, {", ".join(
+      (f"CASE WHEN isfinite(coalesce({c}, 0.0)) THEN coalesce({c}, 0.0) END AS {c}"
+       if c == "flow_bytes_s" else f"CASE WHEN isfinite({c}) THEN {c} END AS {c}")
+      if t == "double" else c
+      for c, t in _RAW_KEPT)}
+  FROM parsed)
+SELECT * FROM fin
+WHERE flow_bytes_s IS NOT NULL AND coalesce({" AND ".join(
+    f"{c} >= 0" for c, t in _RAW_KEPT if t != "string" and "iat" not in c)}, false)
+"""
+
+
 def capture_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CAPTURE_LINES)
 
