@@ -13,6 +13,7 @@ from flowlens.functions.columns import FLOW_ID
 from flowlens.operators import isolation as I
 from flowlens.operators import logistic as L
 from flowlens.operators import metrics as M
+from flowlens.plans.cleaning import CLEANED_FLOWS_SQL
 from flowlens.plans.common import cleaned_flows
 from flowlens.plans.modelling import (
     feature_names,
@@ -39,6 +40,42 @@ STORED_FOREST_FEATURES = (
 STORED_FOREST_SAMPLES = 256
 
 
+def _sql_c(m: str) -> str:
+    return (
+        f"(CASE WHEN {m} <= 1 THEN 0.0 WHEN {m} = 2 THEN 1.0 "
+        f"ELSE 2 * (ln({m} - 1) + 0.5772156649) - 2.0 * ({m} - 1) / {m} END)"
+    )
+
+
+_FEATURE_VALUE = "CASE fn.feature " + " ".join(
+    f"WHEN '{f}' THEN CAST(r.{f} AS DOUBLE)" for f in STORED_FOREST_FEATURES
+) + " END"
+
+# Cleaned flows walked down every stored tree (a recursive walk from the root).
+IFOREST_SCORE_SQL = f"""
+WITH RECURSIVE cleaned AS ({CLEANED_FLOWS_SQL}),
+r AS (SELECT row_number() OVER () AS rid, * FROM cleaned
+      WHERE {" AND ".join(f"{f} IS NOT NULL" for f in STORED_FOREST_FEATURES)}),
+walk(rid, tree, node, depth) AS (
+  SELECT r.rid, t.tree, CAST(1 AS BIGINT), 0 FROM r, (SELECT DISTINCT tree FROM forest_nodes) t
+  UNION ALL
+  SELECT w.rid, w.tree,
+         CASE WHEN {_FEATURE_VALUE} <= fn.threshold THEN 2 * w.node ELSE 2 * w.node + 1 END,
+         w.depth + 1
+  FROM walk w JOIN forest_nodes fn ON fn.tree = w.tree AND fn.node = w.node
+  JOIN r ON r.rid = w.rid
+  WHERE fn.feature IS NOT NULL),
+leaf AS (
+  SELECT w.rid, w.tree, w.depth + {_sql_c("fn.size")} AS path
+  FROM walk w JOIN forest_nodes fn ON fn.tree = w.tree AND fn.node = w.node
+  WHERE fn.feature IS NULL),
+e AS (SELECT rid, avg(path) AS mean_path FROM leaf GROUP BY rid)
+SELECT r.flow_id, pow(2.0, -e.mean_path / {I.average_path(STORED_FOREST_SAMPLES)!r}) - 0.5 AS anomaly,
+       CAST(pow(2.0, -e.mean_path / {I.average_path(STORED_FOREST_SAMPLES)!r}) > 0.5 AS INTEGER) AS pred
+FROM r JOIN e USING (rid)
+"""
+
+
 def _fit_on_train(spark: SparkSession, root: str):
     splits = scaled_splits(spark, root)
     model = L.fit_logistic(splits.filter(F.col("split") == "train"))
