@@ -7,6 +7,13 @@ holds most of the table.  Here the rows are range-partitioned on
 partition computes its local running total, a small table of per-partition
 totals gives each partition its offset, and a broadcast join adds the offset.
 The result equals the single-window running total exactly.
+
+The range partitioner's bounds come from a sample, and a plan that reads the
+range-partitioned rows in two branches (local sums and per-partition totals)
+may build two exchanges with two different samples.  The rows are therefore
+written once with their partition number to the shared checkpoint folder and
+both branches read that copy; this also scans the input only once and keeps
+the numbers stable when an executor is lost.
 """
 
 from __future__ import annotations
@@ -17,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import col
+from flowlens.session import shared_dir
 
 PART = "_range_part"
 
@@ -45,8 +53,11 @@ def running_totals(
     """
     n_parts = range_partitions(df, partitions)
     group = [col(g) for g in group_cols]
-    ranged = df.repartitionByRange(n_parts, *group, *order_cols).withColumn(
-        PART, F.spark_partition_id()
+    shared_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(n_parts, *group, *order_cols)
+        .withColumn(PART, F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     local_w = (
         Window.partitionBy(F.col(PART), *group)
