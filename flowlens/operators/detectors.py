@@ -32,12 +32,12 @@ def latest_scores(scores: DataFrame) -> DataFrame:
 
 
 def flow_truth(flows: DataFrame, label: str = LABEL, negative: str = BENIGN) -> DataFrame:
-    """One row per labelled flow_id with ``y`` (copies of a flow agree)."""
+    """One row per labelled flow_id with its label and ``y`` (copies of a flow agree)."""
     return (
         flows.filter(F.col(label).isNotNull())
         .groupBy(FLOW_ID)
         .agg(F.max(label).alias(label))
-        .select(FLOW_ID, (F.col(label) != F.lit(negative)).cast("int").alias("y"))
+        .select(FLOW_ID, label, (F.col(label) != F.lit(negative)).cast("int").alias("y"))
     )
 
 
@@ -48,19 +48,30 @@ def threshold_expr(thresholds: dict[str, float], default: float) -> F.Column:
     return expr
 
 
-def scored_pairs(
+def labelled_pairs(
     scores: DataFrame,
     flows: DataFrame,
     thresholds: dict[str, float] | None = None,
     default: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """(flow_id, detector, y, score, pred) for current, non-NULL scores of labelled flows."""
+    """(flow_id, detector, label, y, score, pred) for current, non-NULL scores of labelled flows."""
     th = threshold_expr(thresholds if thresholds is not None else DETECTOR_THRESHOLDS, default)
     current = latest_scores(scores).filter(F.col("score").isNotNull())
     return current.join(flow_truth(flows), FLOW_ID).select(
         FLOW_ID,
         "detector",
+        LABEL,
         "y",
         "score",
         (F.col("score") > th).cast("int").alias("pred"),
     )
+
+
+def scored_pairs(
+    scores: DataFrame,
+    flows: DataFrame,
+    thresholds: dict[str, float] | None = None,
+    default: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """(flow_id, detector, y, score, pred) for current, non-NULL scores of labelled flows."""
+    return labelled_pairs(scores, flows, thresholds, default).drop(LABEL)

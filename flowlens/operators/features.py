@@ -19,9 +19,16 @@ from flowlens.functions.columns import BENIGN, FLOW_ID, LABEL, col, features_arr
 
 
 def assemble_features(
-    df: DataFrame, cols: Sequence[str], label: str = LABEL, negative: str = BENIGN
+    df: DataFrame,
+    cols: Sequence[str],
+    label: str = LABEL,
+    negative: str = BENIGN,
+    keep_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Labelled rows whose listed features are all present, packed into ``features``."""
+    """Labelled rows whose listed features are all present, packed into ``features``.
+
+    ``keep_cols`` are carried through unchanged after the packed features.
+    """
     keep = col(label).isNotNull()
     for c in cols:
         keep = keep & col(c).isNotNull() & ~F.isnan(col(c).cast("double"))
@@ -30,6 +37,7 @@ def assemble_features(
         col(label).alias("label"),
         (col(label) != F.lit(negative)).cast("int").alias("y"),
         features_array(cols).alias("features"),
+        *[col(c) for c in keep_cols],
     )
 
 

@@ -11,7 +11,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.operators.ordered import running_totals
@@ -202,3 +202,47 @@ def comparison(scored: DataFrame, group: str, out_group: str | None = None) -> D
         round3(F.col("f1")).alias("f1"),
         round3(F.col("average_precision")).alias("pr_auc"),
     )
+
+
+def per_attack_metrics(scored: DataFrame, group: str, label: str = "label") -> DataFrame:
+    """Each attack label against the negative rows, per group, ranked by recall.
+
+    ``scored`` carries ``label``, ``y`` (0 for the negative class) and
+    ``pred``.  For an attack label the recall is the share of its rows
+    predicted as attacks; its precision counts the group's false alarms on
+    negative rows (the same for every label of a group), so it answers "if
+    only this attack and normal traffic existed".  ``recall_rank`` 1 is the
+    easiest attack of the group to detect; ties go to the smaller label.
+
+    Rows are counted per (group, label) first - a map-side combined
+    aggregate of a few hundred rows - so a label holding most flows costs
+    no more than a small one; the rest runs on that small table.
+    """
+    p = F.col("pred") == 1
+    counts = scored.groupBy(group, label).agg(
+        F.count(F.lit(1)).alias("support"),
+        F.count_if(p).alias("tp"),
+        F.max("y").alias("_y"),
+    )
+    per_group = Window.partitionBy(group)
+    false_alarms = F.sum(F.when(F.col("_y") == 0, F.col("tp")).otherwise(0)).over(per_group)
+    attacks = counts.withColumn("fp", false_alarms).filter(F.col("_y") == 1)
+    precision = ratio(F.col("tp"), F.col("tp") + F.col("fp"))
+    recall = ratio(F.col("tp"), F.col("support"))
+    scored_labels = attacks.select(
+        group,
+        label,
+        F.col("support").cast("long"),
+        F.col("tp").cast("long"),
+        (F.col("support") - F.col("tp")).cast("long").alias("fn"),
+        F.col("fp").cast("long"),
+        precision.alias("precision"),
+        recall.alias("recall"),
+    ).withColumn(
+        "f1",
+        ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")),
+    )
+    easiest = Window.partitionBy(group).orderBy(F.col("recall").desc(), F.col(label))
+    return scored_labels.withColumn(
+        "recall_rank", F.row_number().over(easiest).cast("int")
+    )

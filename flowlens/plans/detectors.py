@@ -128,6 +128,33 @@ SELECT detector, round_even(precision * 1000, 0) / 1000 AS precision,
 FROM prf JOIN ap USING (detector)
 """
 
+# Each attack label against the benign rows, per detector, ranked by recall.
+DETECTOR_METRICS_BY_ATTACK_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY flow_id, detector
+                               ORDER BY scored_at DESC, score_id DESC) AS rn
+  FROM detector_scores),
+latest AS (SELECT flow_id, detector, score FROM ranked WHERE rn = 1 AND score IS NOT NULL),
+truth AS (SELECT flow_id, max(label) AS label FROM flow_records WHERE label IS NOT NULL GROUP BY flow_id),
+pairs AS (
+  SELECT l.detector, t.label,
+         l.score > CASE WHEN l.detector = 'iso-net-2' THEN 0.0 ELSE 0.5 END AS hit
+  FROM latest l JOIN truth t USING (flow_id)),
+c AS (SELECT detector, label, count(*) AS support, count(*) FILTER (WHERE hit) AS tp
+      FROM pairs GROUP BY detector, label),
+alarms AS (SELECT detector, sum(tp) AS fp FROM c WHERE label = 'BENIGN' GROUP BY detector),
+m AS (
+  SELECT c.detector, c.label, CAST(c.support AS BIGINT) AS support, CAST(c.tp AS BIGINT) AS tp,
+         CAST(c.support - c.tp AS BIGINT) AS fn, CAST(coalesce(a.fp, 0) AS BIGINT) AS fp,
+         coalesce(c.tp * 1.0 / nullif(c.tp + coalesce(a.fp, 0), 0), 0.0) AS precision,
+         coalesce(c.tp * 1.0 / nullif(c.support, 0), 0.0) AS recall
+  FROM c LEFT JOIN alarms a USING (detector) WHERE c.label <> 'BENIGN')
+SELECT *, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0.0) AS f1,
+       CAST(row_number() OVER (PARTITION BY detector ORDER BY recall DESC, label) AS INTEGER)
+         AS recall_rank
+FROM m
+"""
+
 
 def scored_pairs(spark: SparkSession, root: str) -> DataFrame:
     scores = read_table(spark, root, DETECTOR_SCORES)
@@ -157,3 +184,15 @@ def average_precision(spark: SparkSession, root: str) -> DataFrame:
 
 def detector_comparison(spark: SparkSession, root: str) -> DataFrame:
     return M.comparison(scored_pairs(spark, root), "detector")
+
+
+def detector_metrics_by_attack(spark: SparkSession, root: str) -> DataFrame:
+    """Which attacks each external detector finds best and worst.
+
+    Every attack label is evaluated against the benign flows: its recall,
+    its precision given the detector's false alarms on benign flows, and F1;
+    ``recall_rank`` 1 is the easiest attack for that detector.
+    """
+    scores = read_table(spark, root, DETECTOR_SCORES)
+    flows = read_table(spark, root, FLOW_RECORDS)
+    return M.per_attack_metrics(D.labelled_pairs(scores, flows), "detector")

@@ -9,13 +9,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.columns import FLOW_ID
+from flowlens.functions.columns import FLOW_ID, LABEL, numeric_columns
+from flowlens.operators import features as X
 from flowlens.operators import isolation as I
 from flowlens.operators import logistic as L
 from flowlens.operators import metrics as M
+from flowlens.operators import sampling as S
 from flowlens.plans.cleaning import CLEANED_FLOWS_SQL
-from flowlens.plans.common import cleaned_flows
+from flowlens.plans.common import capture_days, cleaned_flows, last_capture_day
 from flowlens.plans.modelling import (
+    BENIGN_CAP,
     feature_names,
     materialize,
     scaled_splits,
@@ -168,26 +171,36 @@ def iforest_score(spark: SparkSession, root: str) -> DataFrame:
     return stored_forest_scores(cleaned_flows(spark, root), read_table(spark, root, FOREST_NODES))
 
 
-def model_comparison(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Train both detectors, score the test rows, write and return the comparison.
+def test_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Train both detectors and score the held-out test rows, saved.
 
-    The comparison table, each model's confusion matrix and PR curve are
-    written beside each other under ``out_dir``.
+    One row per (model, test flow) with the flow's label, the truth ``y``,
+    the model's attack ``score`` and its prediction.
     """
     splits, model = _fit_on_train(spark, root)
     test = splits.filter(F.col("split") == "test")
     lr = L.score_logistic(test, model).select(
-        F.lit("Logistic Regression").alias("model"), FLOW_ID, "y", "score", "pred"
+        F.lit("Logistic Regression").alias("model"), FLOW_ID, LABEL, "y", "score", "pred"
     )
     _, names, nodes, psi = _fit_forest(spark, root, splits)
     forest = I.score_forest(test, I.load_forest(nodes), names, F.col("scaled"), psi).select(
         F.lit("Isolation Forest").alias("model"),
         FLOW_ID,
+        LABEL,
         "y",
         F.col("anomaly").alias("score"),
         "pred",
     )
-    scored = materialize(lr.unionByName(forest), "model_scores")
+    return materialize(lr.unionByName(forest), "model_scores")
+
+
+def model_comparison(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Train both detectors, score the test rows, write and return the comparison.
+
+    The comparison table, each model's confusion matrix and PR curve are
+    written beside each other under ``out_dir``.
+    """
+    scored = test_scores(spark, root).drop(LABEL)
     target = out_dir or run_dir(spark, "model_comparison")
     table = M.comparison(scored, "model")
     table.write.mode("overwrite").parquet(f"{target}/comparison")
@@ -196,3 +209,86 @@ def model_comparison(spark: SparkSession, root: str, out_dir: str | None = None)
     saved = spark.read.parquet(f"{target}/comparison")
     log.info("model comparison: %s", json.dumps([r.asDict() for r in saved.collect()]))
     return saved
+
+
+def model_metrics_by_attack(spark: SparkSession, root: str) -> DataFrame:
+    """Which attacks the two trained detectors find best and worst on the test rows.
+
+    Each attack label of the test split against its benign rows: recall,
+    precision given the model's false alarms on benign rows, and F1, with
+    ``recall_rank`` 1 for the easiest attack of each model.
+    """
+    return M.per_attack_metrics(test_scores(spark, root), "model")
+
+
+def day_holdout_splits(spark: SparkSession, root: str, held_out: str | None = None) -> DataFrame:
+    """Rebalanced model rows split by capture day instead of at random, saved.
+
+    The rows of ``held_out`` (by default the day whose captures end last)
+    are the test set and every other row trains, so the models are judged
+    on a day - and possibly on attack types - they never saw.  Benign rows
+    are capped by the same seeded choice as the random split; features are
+    scaled with statistics of the training days only.  Rows whose capture
+    has no known day train.
+    """
+    cleaned = cleaned_flows(spark, root)
+    names = numeric_columns(cleaned)
+    vectors = materialize(
+        X.assemble_features(cleaned, names, keep_cols=["meta_source"]), "day_vectors"
+    )
+    rows = S.cap_groups(vectors, "y", BENIGN_CAP, 42, "downsample", only=[0])
+    day = held_out if held_out is not None else last_capture_day(spark, root)
+    # One row per capture: a fixed-size table.
+    days = F.broadcast(capture_days(spark, root))
+    tagged = rows.join(days, "meta_source", "left").withColumn(
+        "split",
+        F.when(F.coalesce(F.col("day_name") == F.lit(day), F.lit(False)), "test").otherwise(
+            "train"
+        ),
+    )
+    tagged = materialize(tagged, "day_split")
+    means, scales = X.fit_scaler(tagged.filter(F.col("split") == "train"), len(names))
+    scaled = X.apply_scaler(tagged, means, scales)
+    return materialize(
+        scaled.select(FLOW_ID, LABEL, "y", "day_name", "split", "scaled"), "day_holdout_splits"
+    )
+
+
+def day_holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    """Flow id, target, capture day and split of the day-wise split."""
+    return day_holdout_splits(spark, root).select(FLOW_ID, "y", "day_name", "split")
+
+
+def day_holdout_comparison(spark: SparkSession, root: str, held_out: str | None = None) -> DataFrame:
+    """Both detectors trained on the other days and tested on one held-out day.
+
+    One row per model: the held-out day, its test rows and attacks, and
+    attack precision, recall, F1 and PR-AUC to three decimals - the same
+    measures as the random-split comparison, for a time-aware split.
+    """
+    splits = day_holdout_splits(spark, root, held_out)
+    names = feature_names(spark, root)
+    train = splits.filter(F.col("split") == "train")
+    test = splits.filter(F.col("split") == "test")
+    model = L.fit_logistic(train)
+    lr = L.score_logistic(test, model).select(
+        F.lit("Logistic Regression").alias("model"), "day_name", "y", "score", "pred"
+    )
+    nodes, psi = I.fit_forest(train.filter(F.col("y") == 0), names)
+    nodes = materialize(nodes, "day_holdout_forest")
+    forest = I.score_forest(test, I.load_forest(nodes), names, F.col("scaled"), psi).select(
+        F.lit("Isolation Forest").alias("model"),
+        "day_name",
+        "y",
+        F.col("anomaly").alias("score"),
+        "pred",
+    )
+    scored = materialize(lr.unionByName(forest), "day_holdout_scores")
+    sizes = scored.groupBy("model").agg(
+        F.first("day_name", ignorenulls=True).alias("held_out_day"),
+        F.count(F.lit(1)).cast("long").alias("test_rows"),
+        F.count_if(F.col("y") == 1).cast("long").alias("test_attacks"),
+    )
+    return sizes.join(M.comparison(scored, "model"), "model").select(
+        "held_out_day", "model", "test_rows", "test_attacks", "precision", "recall", "f1", "pr_auc"
+    )

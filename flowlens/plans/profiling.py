@@ -10,7 +10,7 @@ from flowlens.functions.columns import BENIGN, LABEL, PLOT_FEATURES, col
 from flowlens.operators import correlation as R
 from flowlens.operators import profile as P
 from flowlens.plans.cleaning import CLEANED_FEATURES, CLEANED_FLOWS_SQL
-from flowlens.plans.common import capture_files, cleaned_flows
+from flowlens.plans.common import capture_days, cleaned_flows
 
 # Per non-NULL label of the cleaned flows, rows with a destination port.
 LABEL_COUNTS_SQL = f"""
@@ -109,6 +109,21 @@ WHERE c.label IS NOT NULL
 GROUP BY d.day_name
 """
 
+# Per weekday, each label's flows with a destination port, its share of the
+# day and its rank by count.
+DAY_LABEL_FREQUENCY_SQL = f"""
+WITH cleaned AS ({CLEANED_FLOWS_SQL}),
+days AS (SELECT meta_source, min(day_name) AS day_name FROM capture_files GROUP BY meta_source),
+counts AS (
+  SELECT d.day_name, c.label, count(c.destination_port) AS count
+  FROM cleaned c JOIN days d USING (meta_source)
+  WHERE c.label IS NOT NULL GROUP BY d.day_name, c.label)
+SELECT day_name, label, count,
+       count * 1.0 / nullif(sum(count) OVER (PARTITION BY day_name), 0) AS relative_frequency,
+       CAST(row_number() OVER (PARTITION BY day_name ORDER BY count DESC, label ASC) AS INTEGER)
+         AS rank
+FROM counts
+"""
 
 _LONG_FEATURES_SQL = f"""
 WITH cleaned AS ({CLEANED_FLOWS_SQL})
@@ -232,8 +247,7 @@ def class_density(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _capture_days(spark: SparkSession, root: str) -> DataFrame:
-    """One weekday per capture name (capture_files is one row per capture)."""
-    return capture_files(spark, root).groupBy("meta_source").agg(F.min("day_name").alias("day_name"))
+    return capture_days(spark, root)
 
 
 def capture_label_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -270,3 +284,36 @@ def capture_day_summary(spark: SparkSession, root: str) -> DataFrame:
         (F.sum(F.when(attack, F.col("rows")).otherwise(0)) / F.sum("rows")).alias("attack_rate"),
         F.count_distinct(F.when(attack, F.col(LABEL))).alias("attack_labels"),
     )
+
+
+def day_label_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Per capture weekday: each label's count, share of the day and rank.
+
+    The class-balance table of the whole week, split by the day a flow was
+    captured, so days with a different attack mix stand out.  Flows are
+    counted per (capture, label) before the join to the weekdays, so the
+    join, the day totals and the ranking run on a table of a few hundred
+    rows whatever the traffic volume.
+    """
+    counts = (
+        cleaned_flows(spark, root)
+        .filter(col(LABEL).isNotNull())
+        .groupBy("meta_source", LABEL)
+        .agg(F.count(col("destination_port")).alias("count"))
+    )
+    per_day = (
+        counts.join(_capture_days(spark, root), "meta_source", "inner")
+        .groupBy("day_name", LABEL)
+        .agg(F.sum("count").cast("long").alias("count"))
+    )
+    day = Window.partitionBy("day_name")
+    ranked = Window.partitionBy("day_name").orderBy(F.col("count").desc(), F.col(LABEL))
+    return per_day.select(
+        "day_name",
+        LABEL,
+        "count",
+        F.try_divide(F.col("count").cast("double"), F.sum("count").over(day)).alias(
+            "relative_frequency"
+        ),
+        F.row_number().over(ranked).cast("int").alias("rank"),
+    )

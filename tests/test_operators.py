@@ -195,3 +195,42 @@ def test_logistic_objective_matches_newton(spark):
     best = objective(beta[0], beta[1:])
     got = objective(model.intercept, np.array(model.coefficients))
     assert (got - best) / best < 1e-6
+
+
+def _per_attack_brute(pdf: pd.DataFrame) -> dict:
+    out = {}
+    for g, rows in pdf.groupby("model"):
+        fp = int(((rows.y == 0) & (rows.pred == 1)).sum())
+        found = []
+        for lab, r in rows[rows.y == 1].groupby("label"):
+            tp = int((r.pred == 1).sum())
+            p = tp / (tp + fp) if tp + fp else 0.0
+            rec = tp / len(r)
+            f1 = 2 * p * rec / (p + rec) if p + rec else 0.0
+            found.append((lab, len(r), tp, len(r) - tp, fp, p, rec, f1))
+        found.sort(key=lambda t: (-t[6], t[0]))
+        for rank, t in enumerate(found, 1):
+            out[(g, t[0])] = t[1:] + (rank,)
+    return out
+
+
+def test_per_attack_metrics_matches_brute_force(spark):
+    rng = np.random.default_rng(7)
+    labels = ["BENIGN"] * 60 + ["DDoS"] * 25 + ["PortScan"] * 10 + ["Bot"] * 3 + ["Rare"]
+    rows = []
+    for model in ("a", "b"):
+        for i, lab in enumerate(labels):
+            y = int(lab != "BENIGN")
+            rows.append((model, i, lab, y, int(rng.random() < (0.7 if y else 0.1))))
+    # A model that flags nothing: every ratio is undefined and reads as 0.
+    rows += [("silent", i, lab, int(lab != "BENIGN"), 0) for i, lab in enumerate(labels)]
+    pdf = pd.DataFrame(rows, columns=["model", "flow_id", "label", "y", "pred"])
+    got = M.per_attack_metrics(spark.createDataFrame(pdf), "model").toPandas()
+    want = _per_attack_brute(pdf)
+    assert len(got) == len(want)
+    for r in got.itertuples(index=False):
+        w = want[(r.model, r.label)]
+        assert (r.support, r.tp, r.fn, r.fp) == w[:4]
+        assert (r.precision, r.recall, r.f1) == pytest.approx(w[4:7])
+        assert r.recall_rank == w[7]
+    assert set(got[got.model == "silent"].precision) == {0.0}

@@ -71,3 +71,21 @@ def test_folds_partition_the_training_rows(spark, tiny):
         assert per.max() - per.min() <= 1
     cv = models.cv_summary(spark, tiny).first()
     assert cv.folds == 5 and cv.std >= 0 and 0 <= cv.mean <= 1
+
+
+def test_day_holdout_splits_by_day(spark, tiny):
+    split = models.day_holdout_split(spark, tiny).toPandas()
+    random_split = modelling.stratified_split(spark, tiny).toPandas()
+    # Same rebalanced rows as the random split, divided by day instead.
+    assert sorted(split.flow_id) == sorted(random_split.flow_id)
+    held = set(split[split.split == "test"].day_name)
+    assert len(held) == 1
+    assert not (split[split.split == "train"].day_name.isin(held)).any()
+    table = models.day_holdout_comparison(spark, tiny).toPandas()
+    assert sorted(table.model) == ["Isolation Forest", "Logistic Regression"]
+    assert set(table.held_out_day) == held
+    assert (table.test_rows == (split.split == "test").sum()).all()
+    test = split[split.split == "test"]
+    assert (table.test_attacks == int(test.y.sum())).all()
+    for c in ("precision", "recall", "f1", "pr_auc"):
+        assert table[c].between(0, 1).all()
