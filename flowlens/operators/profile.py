@@ -197,13 +197,17 @@ def label_frequency(counts: DataFrame) -> DataFrame:
     )
 
 
-def describe(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
+def describe(
+    df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True, by: str | None = None
+) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each column.
 
-    NaN counts as missing.  Moments come from one wide aggregate; quartiles
-    from :func:`exact_quantiles` (or the sketch when ``exact`` is False).
+    NaN counts as missing.  Moments come from one wide aggregate (per value
+    of ``by`` when given, which then leads the output); quartiles from
+    :func:`exact_quantiles` (or the sketch when ``exact`` is False).
     """
     names = list(cols) if cols is not None else numeric_columns(df)
+    ids = [by] if by is not None else []
     aggs = []
     for i, c in enumerate(names):
         v = nan_to_null(col(c).cast("double"))
@@ -214,7 +218,9 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = Tru
             F.min(v).alias(f"lo{i}"),
             F.max(v).alias(f"hi{i}"),
         ]
-    moments = df.agg(*aggs).select(
+    wide = df.groupBy(*[col(b) for b in ids]).agg(*aggs)
+    moments = wide.select(
+        *[col(b) for b in ids],
         F.explode(
             F.array(
                 *[
@@ -229,11 +235,12 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = Tru
                     for i, c in enumerate(names)
                 ]
             )
-        ).alias("s")
-    ).select("s.*")
-    long = _long(df, names)
-    quant = (exact_quantiles if exact else approx_quantiles)(long, ["column"], "value")
-    return moments.join(quant.drop("n"), on="column", how="left").select(
+        ).alias("s"),
+    ).select(*[col(b) for b in ids], "s.*")
+    long = _long(df, names, ids=ids)
+    quant = (exact_quantiles if exact else approx_quantiles)(long, [*ids, "column"], "value")
+    return moments.join(quant.drop("n"), on=[*ids, "column"], how="left").select(
+        *[col(b) for b in ids],
         "column",
         "count",
         "mean",

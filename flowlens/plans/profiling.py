@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.columns import BENIGN, LABEL, PLOT_FEATURES, col
+from flowlens.functions.columns import BENIGN, LABEL, PLOT_FEATURES, col, numeric_columns
 from flowlens.operators import correlation as R
 from flowlens.operators import profile as P
 from flowlens.plans.cleaning import CLEANED_FEATURES, CLEANED_FLOWS_SQL
@@ -141,6 +141,21 @@ SELECT "column", count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v
 FROM long GROUP BY "column"
 """
 
+# The same summary per capture weekday and feature.
+DAY_DESCRIBE_FEATURES_SQL = f"""
+WITH cleaned AS ({CLEANED_FLOWS_SQL}),
+days AS (SELECT meta_source, min(day_name) AS day_name FROM capture_files GROUP BY meta_source),
+dc AS (SELECT d.day_name, c.* FROM cleaned c JOIN days d USING (meta_source)),
+long AS (""" + " UNION ALL ".join(
+    f"SELECT day_name, '{c}' AS \"column\", CAST({c} AS DOUBLE) AS v FROM dc"
+    for c in CLEANED_FEATURES
+) + """)
+SELECT day_name, "column", count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std,
+       min(v) AS min, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50,
+       quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM long GROUP BY day_name, "column"
+"""
+
 # Features whose |z| > 3 outliers exceed 5% of the cleaned rows.
 OUTLIER_SCAN_SQL = f"""
 WITH cleaned AS ({CLEANED_FLOWS_SQL}),
@@ -317,3 +332,17 @@ def day_label_frequency(spark: SparkSession, root: str) -> DataFrame:
         ),
         F.row_number().over(ranked).cast("int").alias("rank"),
     )
+
+
+def day_describe_features(spark: SparkSession, root: str) -> DataFrame:
+    """The summary of describe_features per capture weekday and feature.
+
+    Shows how traffic shape changes from day to day (attack days shift
+    packet counts, durations and rates).  Flows take their capture's
+    weekday by a join to the one-row-per-capture table; exact quartiles
+    are counted per (day, feature, value), so no day lands in one task.
+    """
+    cleaned = cleaned_flows(spark, root)
+    names = numeric_columns(cleaned)
+    dated = cleaned.join(F.broadcast(capture_days(spark, root)), "meta_source", "inner")
+    return P.describe(dated, names, exact=True, by="day_name")

@@ -54,6 +54,7 @@ JOBS = [
     (detectors.detector_comparison, detectors.DETECTOR_COMPARISON_SQL),
     (detectors.detector_metrics_by_attack, detectors.DETECTOR_METRICS_BY_ATTACK_SQL),
     (profiling.day_label_frequency, profiling.DAY_LABEL_FREQUENCY_SQL),
+    (profiling.day_describe_features, profiling.DAY_DESCRIBE_FEATURES_SQL),
 ]
 
 
