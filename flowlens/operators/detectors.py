@@ -56,7 +56,11 @@ def labelled_pairs(
 ) -> DataFrame:
     """(flow_id, detector, label, y, score, pred) for current, non-NULL scores of labelled flows."""
     th = threshold_expr(thresholds if thresholds is not None else DETECTOR_THRESHOLDS, default)
-    current = latest_scores(scores).filter(F.col("score").isNotNull())
+    # Hash-partitioning the scores on flow_id serves both the per-(flow,
+    # detector) de-duplication and the join with the truth table, which is
+    # itself grouped by flow_id: the scores are shuffled once, not twice.
+    # Rescored pairs are few, so little map-side combining is given up.
+    current = latest_scores(scores.repartition(FLOW_ID)).filter(F.col("score").isNotNull())
     return current.join(flow_truth(flows), FLOW_ID).select(
         FLOW_ID,
         "detector",
