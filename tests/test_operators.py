@@ -234,3 +234,24 @@ def test_per_attack_metrics_matches_brute_force(spark):
         assert (r.precision, r.recall, r.f1) == pytest.approx(w[4:7])
         assert r.recall_rank == w[7]
     assert set(got[got.model == "silent"].precision) == {0.0}
+
+
+def test_running_totals_are_stable_across_runs(spark):
+    from flowlens.operators.ordered import running_totals
+
+    rng = np.random.default_rng(11)
+    # Made-up skewed table: one group holds most rows, many weights repeat.
+    groups = np.where(rng.random(3000) < 0.8, "hot", rng.choice(["a", "b", "c"], 3000))
+    keys = rng.integers(0, 400, 3000).astype(float)
+    pdf = pd.DataFrame({"g": groups, "k": keys, "w": rng.integers(1, 50, 3000)})
+    pdf = pdf.groupby(["g", "k"], as_index=False).w.sum()
+    df = spark.createDataFrame(pdf).repartition(9)
+    want = pdf.sort_values(["g", "k"]).assign(upto=lambda d: d.groupby("g").w.cumsum())
+    want = want.set_index(["g", "k"]).upto
+    for _ in range(3):
+        got = running_totals(df, ["g"], [F.col("k")], {"c": F.col("w")}, partitions=13).toPandas()
+        got = got.set_index(["g", "k"]).sort_index()
+        assert (got.c_upto == want.loc[got.index]).all()
+        assert (got.c_before == got.c_upto - got.w).all()
+        totals = pdf.groupby("g").w.sum()
+        assert (got.c_group == totals.loc[got.index.get_level_values(0)].to_numpy()).all()
