@@ -266,7 +266,8 @@ def day_holdout_comparison(spark: SparkSession, root: str, held_out: str | None
     attack precision, recall, F1 and PR-AUC to three decimals - the same
     measures as the random-split comparison, for a time-aware split.
     """
-    splits = day_holdout_splits(spark, root, held_out)
+    day = held_out if held_out is not None else last_capture_day(spark, root)
+    splits = day_holdout_splits(spark, root, day)
     names = feature_names(spark, root)
     train = splits.filter(F.col("split") == "train")
     test = splits.filter(F.col("split") == "test")
@@ -285,7 +286,7 @@ def day_holdout_comparison(spark: SparkSession, root: str, held_out: str | None
     )
     scored = materialize(lr.unionByName(forest), "day_holdout_scores")
     sizes = scored.groupBy("model").agg(
-        F.first("day_name", ignorenulls=True).alias("held_out_day"),
+        F.lit(day).alias("held_out_day"),
         F.count(F.lit(1)).cast("long").alias("test_rows"),
         F.count_if(F.col("y") == 1).cast("long").alias("test_attacks"),
     )
