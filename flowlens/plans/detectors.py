@@ -191,7 +191,9 @@ def detector_metrics_by_attack(spark: SparkSession, root: str) -> DataFrame:
 
     Every attack label is evaluated against the benign flows: its recall,
     its precision given the detector's false alarms on benign flows, and F1;
-    ``recall_rank`` 1 is the easiest attack for that detector.
+    ``recall_rank`` 1 is the easiest attack for that detector.  Labels are
+    matched exactly, as the binary target is, so dirty spellings of the
+    benign label show up as rows of their own and can be spotted here.
     """
     scores = read_table(spark, root, DETECTOR_SCORES)
     flows = read_table(spark, root, FLOW_RECORDS)
