@@ -255,3 +255,27 @@ def test_running_totals_are_stable_across_runs(spark):
         assert (got.c_before == got.c_upto - got.w).all()
         totals = pdf.groupby("g").w.sum()
         assert (got.c_group == totals.loc[got.index.get_level_values(0)].to_numpy()).all()
+
+
+def test_grouped_describe_matches_pandas(spark):
+    # Made-up rows: NaN and NULL count as missing; group "c" has no values of x.
+    rows = [
+        ("a", 1.0, 5.0), ("a", 2.0, None), ("a", 3.0, 7.0), ("a", 10.0, NAN),
+        ("b", 4.0, 1.0), ("b", NAN, 1.0), ("b", None, 2.0),
+        ("c", None, 3.0), ("c", NAN, 3.0),
+    ]
+    df = spark.createDataFrame(rows, "g string, x double, z double")
+    got = P.describe(df, ["x", "z"], exact=True, by="g").toPandas().set_index(["g", "column"])
+    pdf = pd.DataFrame(rows, columns=["g", "x", "z"])
+    for (g, c), r in got.iterrows():
+        v = pdf[pdf.g == g][c].dropna()
+        assert r["count"] == len(v)
+        if len(v) == 0:
+            assert r[["mean", "min", "q25", "q50", "q75", "max"]].isna().all()
+            continue
+        assert r["mean"] == pytest.approx(v.mean())
+        assert r["min"] == v.min() and r["max"] == v.max()
+        assert [r.q25, r.q50, r.q75] == pytest.approx(list(v.quantile([0.25, 0.5, 0.75])))
+        if len(v) > 1:
+            assert r["std"] == pytest.approx(v.std())
+    assert len(got) == 6
