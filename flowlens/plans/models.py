@@ -221,23 +221,18 @@ def model_metrics_by_attack(spark: SparkSession, root: str) -> DataFrame:
     return M.per_attack_metrics(test_scores(spark, root), "model")
 
 
-def day_holdout_splits(spark: SparkSession, root: str, held_out: str | None = None) -> DataFrame:
-    """Rebalanced model rows split by capture day instead of at random, saved.
-
-    The rows of ``held_out`` (by default the day whose captures end last)
-    are the test set and every other row trains, so the models are judged
-    on a day - and possibly on attack types - they never saw.  Benign rows
-    are capped by the same seeded choice as the random split; features are
-    scaled with statistics of the training days only.  Rows whose capture
-    has no known day train.
-    """
+def _day_rows(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+    """Rebalanced feature rows with their capture, saved, and the feature names."""
     cleaned = cleaned_flows(spark, root)
     names = numeric_columns(cleaned)
     vectors = materialize(
         X.assemble_features(cleaned, names, keep_cols=["meta_source"]), "day_vectors"
     )
     rows = S.cap_groups(vectors, "y", BENIGN_CAP, 42, "downsample", only=[0])
-    day = held_out if held_out is not None else last_capture_day(spark, root)
+    return rows, names
+
+
+def _split_by_day(spark: SparkSession, root: str, rows: DataFrame, width: int, day: str | None) -> DataFrame:
     # One row per capture: a fixed-size table.
     days = F.broadcast(capture_days(spark, root))
     tagged = rows.join(days, "meta_source", "left").withColumn(
@@ -247,28 +242,40 @@ def day_holdout_splits(spark: SparkSession, root: str, held_out: str | None = No
         ),
     )
     tagged = materialize(tagged, "day_split")
-    means, scales = X.fit_scaler(tagged.filter(F.col("split") == "train"), len(names))
+    means, scales = X.fit_scaler(tagged.filter(F.col("split") == "train"), width)
     scaled = X.apply_scaler(tagged, means, scales)
     return materialize(
         scaled.select(FLOW_ID, LABEL, "y", "day_name", "split", "scaled"), "day_holdout_splits"
     )
 
 
+def day_holdout_splits(spark: SparkSession, root: str, held_out: str | None = None) -> DataFrame:
+    """Rebalanced model rows split by capture day instead of at random, saved.
+
+    The rows of ``held_out`` (by default the day whose captures end last)
+    are the test set and every other row trains, so the models are judged
+    on a day - and possibly on attack types - they never saw.  Benign rows
+    are capped by the same seeded choice as the random split; features are
+    scaled with statistics of the training days only.  Rows whose capture
+    has no known day train.
+    """
+    rows, names = _day_rows(spark, root)
+    day = held_out if held_out is not None else last_capture_day(spark, root)
+    return _split_by_day(spark, root, rows, len(names), day)
+
+
 def day_holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Flow id, target, capture day and split of the day-wise split."""
     return day_holdout_splits(spark, root).select(FLOW_ID, "y", "day_name", "split")
 
 
-def day_holdout_comparison(spark: SparkSession, root: str, held_out: str | None = None) -> DataFrame:
-    """Both detectors trained on the other days and tested on one held-out day.
+DAY_COMPARISON_SCHEMA = (
+    "held_out_day string, model string, test_rows bigint, test_attacks bigint, "
+    "precision double, recall double, f1 double, pr_auc double"
+)
 
-    One row per model: the held-out day, its test rows and attacks, and
-    attack precision, recall, F1 and PR-AUC to three decimals - the same
-    measures as the random-split comparison, for a time-aware split.
-    """
-    day = held_out if held_out is not None else last_capture_day(spark, root)
-    splits = day_holdout_splits(spark, root, day)
-    names = feature_names(spark, root)
+
+def _compare_on_day(splits: DataFrame, names: list[str], day: str | None) -> DataFrame:
     train = splits.filter(F.col("split") == "train")
     test = splits.filter(F.col("split") == "test")
     model = L.fit_logistic(train)
@@ -293,3 +300,45 @@ def day_holdout_comparison(spark: SparkSession, root: str, held_out: str | None
     return sizes.join(M.comparison(scored, "model"), "model").select(
         "held_out_day", "model", "test_rows", "test_attacks", "precision", "recall", "f1", "pr_auc"
     )
+
+
+def day_holdout_comparison(spark: SparkSession, root: str, held_out: str | None = None) -> DataFrame:
+    """Both detectors trained on the other days and tested on one held-out day.
+
+    One row per model: the held-out day, its test rows and attacks, and
+    attack precision, recall, F1 and PR-AUC to three decimals - the same
+    measures as the random-split comparison, for a time-aware split.
+    """
+    day = held_out if held_out is not None else last_capture_day(spark, root)
+    rows, names = _day_rows(spark, root)
+    return _compare_on_day(_split_by_day(spark, root, rows, len(names), day), names, day)
+
+
+def day_holdout_all_days(spark: SparkSession, root: str) -> DataFrame:
+    """The day-wise comparison with each capture day held out in turn.
+
+    Two rows per day that has model rows: how well each detector trained on
+    the other days carries over to that day.  The rebalanced rows are built
+    once and split per day; the days come from the capture table (a handful
+    of rows).  Each day trains its own pair of models, so the cost is the
+    random-split comparison times the number of days.
+    """
+    rows, names = _day_rows(spark, root)
+    rows = materialize(rows, "day_rebalanced")
+    days = [
+        r.day_name
+        for r in capture_days(spark, root).select("day_name").distinct().orderBy("day_name").collect()
+        if r.day_name is not None
+    ]
+    tables = []
+    for day in days:
+        splits = _split_by_day(spark, root, rows, len(names), day)
+        if splits.filter(F.col("split") == "test").limit(1).count() == 0:
+            continue
+        tables.append(_compare_on_day(splits, names, day))
+    if not tables:
+        return spark.createDataFrame([], DAY_COMPARISON_SCHEMA)
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out

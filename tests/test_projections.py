@@ -89,3 +89,17 @@ def test_day_holdout_splits_by_day(spark, tiny):
     assert (table.test_attacks == int(test.y.sum())).all()
     for c in ("precision", "recall", "f1", "pr_auc"):
         assert table[c].between(0, 1).all()
+
+
+def test_every_day_held_out_in_turn(spark, tiny):
+    split = models.day_holdout_split(spark, tiny).toPandas()
+    held = split[split.split == "test"].day_name.iloc[0]
+    every = models.day_holdout_all_days(spark, tiny).toPandas()
+    assert every.groupby("held_out_day").size().eq(2).all()
+    assert held in set(every.held_out_day)
+    one = models.day_holdout_comparison(spark, tiny).toPandas().sort_values("model")
+    mine = every[every.held_out_day == held].sort_values("model")
+    assert mine.model.tolist() == one.model.tolist()
+    assert mine.test_rows.tolist() == one.test_rows.tolist()
+    for c in ("precision", "recall", "f1", "pr_auc"):
+        assert mine[c].to_numpy() == pytest.approx(one[c].to_numpy(), abs=1e-3)
