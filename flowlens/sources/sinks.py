@@ -54,3 +54,30 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     path = f"{run_dir(df.sparkSession, job)}/table"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Workspace:
+    """Intermediate tables of one run, in a new folder below the shared folder.
+
+    Later steps start from the written tables instead of the lineage.  ``drop``
+    deletes tables that nothing reads any more; it only reaches tables that this
+    object wrote.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark = spark
+        self.path = run_dir(spark, job)
+        self.written: list[str] = []
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as table ``name`` of this run and read it back."""
+        path = f"{self.path}/{name}"
+        df.write.parquet(path)
+        self.written.append(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            self.written.remove(name)
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
