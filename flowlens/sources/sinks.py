@@ -76,6 +76,9 @@ class Workspace:
         self.written.append(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{name}")
+
     def drop(self, *names: str) -> None:
         for name in names:
             self.written.remove(name)
