@@ -1,7 +1,9 @@
-"""Connected components of a link table, as joins and grouped minima."""
+"""Groups of linked rows: candidate stars from hash buckets, and connected components."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +41,44 @@ def components(links: DataFrame, work: Workspace, name: str) -> DataFrame:
             break
     roots = edges.select("v").distinct().select(F.col("v").alias("node"), F.col("v").alias("component"))
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
+
+
+def star_pairs(members: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """Pairs ``a, b`` of each bucket member with the bucket's centre.
+
+    ``members`` has ``key, id, weight``.  The centre is the member of greatest
+    weight: the row that shares most buckets with most others, so the one that
+    lies closest to all of them.  The centres are saved as table ``name``.
+    """
+    top = F.max(F.struct("weight", (-F.col("id")).alias("low"))).alias("top")
+    centres = work.save(members.groupBy("key").agg(top).select("key", (-F.col("top.low")).alias("b")), name)
+    return members.join(centres, "key").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+
+
+def bucket_groups(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame], work: Workspace) -> DataFrame:
+    """``node, component`` of the rows that share a bucket and are confirmed as linked.
+
+    ``buckets`` has ``id, key``, one row per bucket that a row is in.  ``confirm``
+    keeps the true links of a pair table ``a, b``.  Pairs grow with the number of
+    members, never with its square.  Members whose component is not that of
+    their bucket's centre get a second star among themselves.
+    """
+    buckets = buckets.distinct()
+    shared = work.save(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared")
+    members = work.save(buckets.join(shared, "key"), "members")
+    weights = members.groupBy("id").agg(F.sum((1024 * F.log2("n")).cast("long")).alias("weight"))
+    members = work.save(members.select("key", "id").join(weights, "id"), "weighted")
+    pairs = work.save(star_pairs(members, work, "centres"), "pairs")
+    links = work.save(confirm(pairs), "links")
+    groups = work.save(components(links, work, "stars"), "groups")
+    centres = work.read("centres").join(groups.withColumnRenamed("node", "b"), "b", "left")
+    centres = centres.select("key", F.coalesce("component", "b").alias("reached"))
+    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    apart = placed.join(centres, "key").where(F.coalesce("component", "id") != F.col("reached"))
+    apart = work.save(apart.select("key", "id", "weight"), "apart")
+    again = work.save(star_pairs(apart, work, "second_centres").join(pairs, ["a", "b"], "left_anti"), "second_pairs")
+    more = work.save(confirm(again), "second_links")
+    groups = work.save(components(links.union(more), work, "all"), "components")
+    work.drop("shared", "members", "weighted", "centres", "pairs", "links", "groups", "apart")
+    work.drop("second_centres", "second_pairs", "second_links")
+    return groups

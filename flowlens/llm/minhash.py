@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.graph import components
+from flowlens.llm.graph import bucket_groups
 from flowlens.llm.text import mix, shingles, texts, word_spans
 from flowlens.sources.sinks import Workspace
 
@@ -77,20 +77,6 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(rows, "id long, n_shingles long, set_hash binary, keys array<long>")
 
 
-def star_pairs(members: DataFrame, work: Workspace, name: str) -> DataFrame:
-    """Pairs ``a, b`` of each bucket member with the bucket's centre.
-
-    ``members`` has ``key, id, weight``.  The centre is the member of greatest
-    weight: the text that shares most buckets with most others, so the one from
-    which the other copies were most likely made.
-    """
-    centres = work.save(
-        members.groupBy("key").agg(F.max(F.struct("weight", (-F.col("id")).alias("low"))).alias("top"))
-        .select("key", (-F.col("top.low")).alias("b")), name
-    )
-    return members.join(centres, "key").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
-
-
 def linked_pairs(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``pairs`` whose full shingle sets reach the similarity ``percent`` / 100."""
 
@@ -136,27 +122,9 @@ def near_duplicates(
         "classes",
     )
     distinct = rows.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-    members = distinct.select("id", F.explode("keys").alias("key"))
-    shared = work.save(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared")
-    members = work.save(members.join(shared, "key"), "members")
-    weights = members.groupBy("id").agg(F.sum(F.log2("n")).alias("weight"))
-    members = work.save(members.select("key", "id").join(weights, "id"), "weighted")
-    pairs = work.save(star_pairs(members, work, "centres"), "pairs")
-    links = work.save(linked_pairs(docs, pairs, size, percent), "links")
-    groups = work.save(components(links, work, "stars"), "groups")
-    # Members that the first centre did not reach get a second star among themselves.
-    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
+    groups = bucket_groups(
+        distinct.select("id", F.explode("keys").alias("key")), lambda pairs: linked_pairs(docs, pairs, size, percent), work
     )
-    centres = work.spark.read.parquet(f"{work.path}/centres").join(
-        groups.withColumnRenamed("node", "b"), "b", "left"
-    ).select("key", F.coalesce("component", "b").alias("reached"))
-    apart = work.save(placed.join(centres, "key").where("component <> reached").select("key", "id", "weight"), "apart")
-    again = work.save(star_pairs(apart, work, "second_centres").join(pairs, ["a", "b"], "left_anti"), "second_pairs")
-    more = work.save(linked_pairs(docs, again, size, percent), "second_links")
-    groups = work.save(components(links.union(more), work, "all"), "components")
-    work.drop("shared", "members", "weighted", "centres", "pairs", "links", "groups", "apart")
-    work.drop("second_centres", "second_pairs", "second_links")
     component = F.coalesce("component", "first", "id")
     return (
         rows.select("id", "n_shingles", "set_hash")
