@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import embeddings, minhash, sharding
+from flowlens.llm import embeddings, minhash, quality, sharding
 from flowlens.sources.tables import read_table
 
 
@@ -26,3 +24,9 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """The place of every document among eight shards, and among nine."""
     return sharding.shard_documents(read_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document, and whether it is predicted to be good."""
+    scored = quality.quality_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
