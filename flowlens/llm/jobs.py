@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import embeddings, minhash, quality, sharding
+from flowlens.llm import bpe, embeddings, minhash, quality, sharding, token_files
+from flowlens.session import run_dir
 from flowlens.sources.tables import read_table
 
 
@@ -30,3 +33,28 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality score of every document, and whether it is predicted to be good."""
     scored = quality.quality_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def tokenizer_file() -> str:
+    """The word tokenizer in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids, and of the text decoded from them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    coded = bpe.encode_and_decode(docs, tokenizer_file())
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_file(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents to a compressed token file, and list what reading it gives."""
+    path = f"{run_dir(spark, 'document_tokens')}/tokens"
+    token_files.write_tokens(read_table(spark, root, "documents"), tokenizer_file(), path)
+    found = token_files.read_tokens(spark, path)
+    return found.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
