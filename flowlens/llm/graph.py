@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from flowlens.sources.sinks import Workspace
 
 
+#: Rows of a table with two or three numbers that may be sent to every executor, about 30 MB.
+SMALL_ROWS = 1_000_000
+
+
+def small_side(table: DataFrame) -> DataFrame:
+    """A written table of numbers, marked for broadcast where its row count allows that."""
+    return F.broadcast(table) if table.count() <= SMALL_ROWS else table
+
+
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 

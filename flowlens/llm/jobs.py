@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import bpe, embeddings, minhash, quality, sharding, token_files
+from flowlens.llm import bpe, embeddings, minhash, passages, quality, sharding, token_files
 from flowlens.session import run_dir
 from flowlens.sources.tables import read_table
 
@@ -58,3 +58,9 @@ def document_token_file(spark: SparkSession, root: str) -> DataFrame:
     token_files.write_tokens(read_table(spark, root, "documents"), tokenizer_file(), path)
     found = token_files.read_tokens(spark, path)
     return found.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_document_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has as well."""
+    found = passages.repeated_passages(read_table(spark, root, "documents"))
+    return found.withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"})

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.graph import bucket_groups
+from flowlens.llm.graph import bucket_groups, small_side
 from flowlens.llm.text import mix, shingles, texts, word_spans
 from flowlens.sources.sinks import Workspace
 
@@ -95,7 +95,7 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame, size: int, percent: int) ->
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    found = docs.join(wanted, "id", "left_semi").mapInArrow(sets, "id long, found binary")
+    found = docs.join(small_side(wanted), "id", "left_semi").mapInArrow(sets, "id long, found binary")
     left = found.select(F.col("id").alias("a"), F.col("found").alias("x"))
     right = found.select(F.col("id").alias("b"), F.col("found").alias("y"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(confirmed, "a long, b long")
