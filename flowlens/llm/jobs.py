@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import bpe, embeddings, minhash, passages, quality, sharding, token_files
+from flowlens.llm import bpe, contamination, embeddings, minhash, passages, quality, sharding, token_files
 from flowlens.session import run_dir
 from flowlens.sources.tables import read_table
 
@@ -64,3 +64,9 @@ def repeated_document_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has as well."""
     found = passages.repeated_passages(read_table(spark, root, "documents"))
     return found.withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"})
+
+
+def benchmark_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of the documents that copy a benchmark item, word by word or edited."""
+    found = contamination.contaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
