@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import bpe, contamination, embeddings, minhash, passages, quality, sharding, token_files
+from flowlens.llm import bpe, compression, contamination, embeddings, minhash, passages, quality, sharding, token_files
 from flowlens.session import run_dir
 from flowlens.sources.tables import read_table
 
@@ -70,3 +70,18 @@ def benchmark_copies(spark: SparkSession, root: str) -> DataFrame:
     """Passages of the documents that copy a benchmark item, word by word or edited."""
     found = contamination.contaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is to a model learned from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    found = compression.text_scores(read_table(spark, root, "documents"), ~held_out)
+    return found.select(
+        F.col("id").alias("doc_id"),
+        (~F.col("learned")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
