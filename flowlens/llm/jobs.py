@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import bpe, compression, contamination, embeddings, minhash, passages, quality, sharding, token_files
+from flowlens.llm import bpe, compression, contamination, embeddings, licenses, minhash, passages, quality, sharding, token_files
 from flowlens.session import run_dir
 from flowlens.sources.tables import read_table
 
@@ -85,3 +85,8 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licence notices that stand in the documents, with their family."""
+    return licenses.license_notices(read_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
