@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,25 +27,45 @@ REMEMBERED_WORDS = 800_000
 ROWS_OUT = 1_000
 
 
+class Numbers(dict):
+    """Gives each new key the next number."""
+
+    def __missing__(self, key: bytes) -> int:
+        self[key] = len(self)
+        return len(self) - 1
+
+
 class WordEncoder:
-    """Encodes whole texts word by word and remembers the words; subclasses learn new ones."""
+    """Encodes whole texts word by word and remembers the words; subclasses learn new ones.
 
-    def __init__(self) -> None:
-        self.words: dict[bytes, bytes] = {}
+    Case is dropped before words are told apart if the tokenizer drops it anyway,
+    unless a text may hold a special token.
+    """
 
-    def learn(self, words: set[bytes]) -> None:
-        """Put the packed ids of ``words`` into ``self.words``."""
+    def __init__(self, spec: str) -> None:
+        parts = json.loads(spec)
+        self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+        self.marks = [t.lower().encode() for t in self.special]
+        self.one_case = '"Lowercase"' in json.dumps(parts["normalizer"])
+        self.numbers, self.packed_words = Numbers(), []
+
+    def learn(self, words: list[bytes]) -> list[bytes]:
+        """The packed ids of each of ``words``."""
         raise NotImplementedError
 
     def encode(self, rows: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [row.split() for row in rows]
-        new = set().union(*split) - self.words.keys()
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words.clear()
-            new = set().union(*split)
-        self.learn(new)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        if len(self.numbers) > REMEMBERED_WORDS:
+            self.numbers, self.packed_words = Numbers(), []
+        split = []
+        for row in rows:
+            low = row.lower()
+            row = low if self.one_case and not any(mark in low for mark in self.marks) else row
+            split.append(list(map(self.numbers.__getitem__, row.split())))
+        known = len(self.packed_words)
+        if len(self.numbers) > known:
+            self.packed_words += self.learn(list(islice(self.numbers, known, None)))
+        return [b"".join(map(self.packed_words.__getitem__, words)) for words in split]
 
 
 class TrieEncoder(WordEncoder):
@@ -55,14 +76,13 @@ class TrieEncoder(WordEncoder):
     """
 
     def __init__(self, spec: str) -> None:
-        super().__init__()
+        super().__init__(spec)
         parts = json.loads(spec)
         library = Tokenizer.from_str(spec)
         self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
         model = parts["model"]
         self.end = model["end_of_word_suffix"] or ""
         self.ids: dict[str, int] = model["vocab"]
-        self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.tokens = [""] * (1 + max([*self.ids.values(), *self.special.values()]))
         for token, k in [*self.ids.items(), *self.special.items()]:
             self.tokens[k] = token
@@ -142,8 +162,7 @@ class TrieEncoder(WordEncoder):
     def _cut(self, text: str) -> list[str]:
         return [piece for piece, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(text))]
 
-    def learn(self, words: set[bytes]) -> None:
-        """Remember the packed ids of ``words``."""
+    def learn(self, words: list[bytes]) -> list[bytes]:
         cut: dict[bytes, list[str]] = {}
         plain, shown = [], []
         for word in words:
@@ -167,7 +186,7 @@ class TrieEncoder(WordEncoder):
                 piece, (start, _) = next(found, ("", (len(text) + 1, 0)))
         ids = self.pieces({p for parts in cut.values() for p in parts if p not in self.special})
         ids |= {text: self.packed[k] for text, k in self.special.items()}
-        self.words.update({word: b"".join([ids[p] for p in parts]) for word, parts in cut.items()})
+        return [b"".join([ids[p] for p in cut[word]]) for word in words]
 
     def decode(self, ids: bytes) -> str:
         """The tokens of packed ids, joined as the library does for a file without a decoder."""
