@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from flowlens.llm.text import texts
 
 #: Encoded words that one Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 600_000
 ROWS_OUT = 1_000
 
 

@@ -126,7 +126,7 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     own = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     few = own.where("text is not null").orderBy(F.xxhash64("id"), "id").limit(OTHER_PARAGRAPHS)
-    lines = few.select("id", F.expr("filter(split(text, '\\n'), x -> trim(x) <> '')[0]").alias("line"))
+    lines = few.select("id", F.expr("get(filter(split(text, '\\n'), x -> trim(x) <> ''), 0)").alias("line"))
     sample = [r.line for r in lines.where("line is not null").orderBy("id", "line").collect()]
     model = docs.sparkSession.sparkContext.broadcast(train(sample))
 
