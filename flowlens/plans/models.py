@@ -222,17 +222,16 @@ def model_metrics_by_attack(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _day_rows(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    """Rebalanced feature rows with their capture, saved, and the feature names."""
+    """All feature rows with their capture, saved, and the feature names."""
     cleaned = cleaned_flows(spark, root)
     names = numeric_columns(cleaned)
     vectors = materialize(
         X.assemble_features(cleaned, names, keep_cols=["meta_source"]), "day_vectors"
     )
-    rows = S.cap_groups(vectors, "y", BENIGN_CAP, 42, "downsample", only=[0])
-    return rows, names
+    return vectors, names
 
 
-def _split_by_day(spark: SparkSession, root: str, rows: DataFrame, width: int, day: str | None) -> DataFrame:
+def _split_by_day(spark: SparkSession, root: str, rows: DataFrame, width: int, day: str | None, cap: int = BENIGN_CAP) -> DataFrame:
     # One row per capture: a fixed-size table.
     days = F.broadcast(capture_days(spark, root))
     tagged = rows.join(days, "meta_source", "left").withColumn(
@@ -241,7 +240,9 @@ def _split_by_day(spark: SparkSession, root: str, rows: DataFrame, width: int, d
             "train"
         ),
     )
-    tagged = materialize(tagged, "day_split")
+    # Only training rows are capped: the held-out day is judged whole.
+    train = S.cap_groups(tagged.filter("split = 'train'"), "y", cap, 42, "downsample", only=[0])
+    tagged = materialize(train.unionByName(tagged.filter("split = 'test'")), "day_split")
     means, scales = X.fit_scaler(tagged.filter(F.col("split") == "train"), width)
     scaled = X.apply_scaler(tagged, means, scales)
     return materialize(
@@ -250,12 +251,12 @@ def _split_by_day(spark: SparkSession, root: str, rows: DataFrame, width: int, d
 
 
 def day_holdout_splits(spark: SparkSession, root: str, held_out: str | None = None) -> DataFrame:
-    """Rebalanced model rows split by capture day instead of at random, saved.
+    """Model rows split by capture day instead of at random, saved.
 
     The rows of ``held_out`` (by default the day whose captures end last)
     are the test set and every other row trains, so the models are judged
     on a day - and possibly on attack types - they never saw.  Benign rows
-    are capped by the same seeded choice as the random split; features are
+    are capped in the training days only; features are
     scaled with statistics of the training days only.  Rows whose capture
     has no known day train.
     """
@@ -318,13 +319,12 @@ def day_holdout_all_days(spark: SparkSession, root: str) -> DataFrame:
     """The day-wise comparison with each capture day held out in turn.
 
     Two rows per day that has model rows: how well each detector trained on
-    the other days carries over to that day.  The rebalanced rows are built
+    the other days carries over to that day.  The feature rows are built
     once and split per day; the days come from the capture table (a handful
     of rows).  Each day trains its own pair of models, so the cost is the
     random-split comparison times the number of days.
     """
     rows, names = _day_rows(spark, root)
-    rows = materialize(rows, "day_rebalanced")
     days = [
         r.day_name
         for r in capture_days(spark, root).select("day_name").distinct().orderBy("day_name").collect()

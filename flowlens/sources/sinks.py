@@ -8,6 +8,16 @@ from pyspark.sql.types import StructType
 from flowlens.session import run_dir
 
 
+TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def read_saved(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None while nothing has been written there."""
+    visible = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/[^_.]*")
+    found = visible.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(visible)
+    return spark.read.parquet(path) if found else None
+
+
 def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite ``path`` with ``df`` as a Parquet folder."""
     writer = df.write.mode("overwrite")
@@ -27,7 +37,8 @@ def csv_sink(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .option("timestampFormat", TIMESTAMPS)
+        .option("timestampNTZFormat", TIMESTAMPS)
         .csv(path)
     )
 
@@ -38,7 +49,8 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
         spark.read.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .option("timestampFormat", TIMESTAMPS)
+        .option("timestampNTZFormat", TIMESTAMPS)
         .option("mode", "FAILFAST")
         .schema(schema)
         .csv(path)
