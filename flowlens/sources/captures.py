@@ -120,11 +120,15 @@ def normalize_name(c: Column) -> Column:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its first line and that line's trimmed fields."""
-    first = lines.groupBy("file_path").agg(
-        F.min_by("line", "line_no").alias("header_line"),
-        F.min("line_no").alias("header_line_no"),
-    )
+    """One row per file: its first line and that line's trimmed fields.
+
+    The first line numbers are found without the text, so no text is sorted
+    but that of the headers.
+    """
+    numbers = lines.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
+    found = lines.join(bounded_broadcast(numbers, MAX_BROADCAST_HEADERS), ["file_path", "line_no"])
+    # A first line that was loaded twice is still one header.
+    first = found.groupBy("file_path", F.col("line_no").alias("header_line_no")).agg(F.min("line").alias("header_line"))
     return first.withColumn(
         "header_trimmed", F.transform(split_fields(F.col("header_line")), trim_ws)
     )
@@ -155,9 +159,11 @@ def header_fields(headers: DataFrame) -> DataFrame:
 def column_index(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file, the 1-based field index of every output column (NULL if absent)."""
     fields = header_fields(headers).withColumn("column", normalize_name(F.col("name")))
-    per_file = fields.groupBy("file_path").agg(
+    # Of names that normalize alike the first one counts.
+    first = fields.groupBy("file_path", "column").agg(F.min("position").alias("position"), F.count("*").alias("n"))
+    per_file = first.groupBy("file_path").agg(
         F.map_from_entries(F.collect_list(F.struct("column", "position"))).alias("index"),
-        F.count(F.lit(1)).alias("width"),
+        F.sum("n").alias("width"),
     )
     return headers.join(per_file, "file_path").select(
         "file_path",

@@ -8,6 +8,7 @@ at any point and the next run continues without loss or duplicates.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from flowlens.operators.detectors import latest_scores
 from flowlens.session import run_dir
 from flowlens.sources import captures as K
+from flowlens.sources.sinks import read_saved
 from flowlens.sources.tables import CAPTURE_LINES, DETECTOR_SCORES, read_table
 from flowlens.streaming.jobs import latest_version
 
@@ -32,18 +34,9 @@ SELECT flow_id, detector, score_id, score, scored_at FROM (
 FILES_PER_RUN = 1_000
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def committed_runs(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The registry: one row per ingested file with the run that committed it."""
-    return _read_or_none(spark, f"{table_dir}/registry")
+    return read_saved(spark, f"{table_dir}/registry")
 
 
 def ingest_new_files(
@@ -52,51 +45,44 @@ def ingest_new_files(
     """One run: parse up to ``max_files`` files not yet in the registry.
 
     The run's rows are written to ``flows/run=<id>`` (and bad lines to
-    ``rejects/run=<id>``) before its files are added to the registry, so a run
-    that stops early leaves no committed rows; the next run reuses its id
-    and overwrites what it left.  Returns the number of files ingested.
+    ``rejects/run=<id>``) before its files are added to the registry.  Every
+    attempt has an id of its own, so what a stopped run leaves behind is never
+    committed.  Returns the number of files ingested.
     """
     spark = lines.sparkSession
     registry = committed_runs(spark, table_dir)
-    files = lines.select("file_path").distinct()
+    files = lines.select("file_path").where("file_path is not null").distinct()
     if registry is not None:
         files = files.join(registry.select("file_path"), "file_path", "left_anti")
-        run = (registry.agg(F.max("run")).first()[0] or 0) + 1
-    else:
-        run = 0
     # File names only: the list of arriving files is metadata, not data.
     new = [r.file_path for r in files.orderBy("file_path").limit(max_files).collect()]
     if not new:
         return 0
-    chosen = spark.createDataFrame([(p,) for p in new], "file_path string")
-    batch = lines.join(F.broadcast(chosen), "file_path")
-    flows, rejects = K.parse_capture_lines(batch)
-    overwrite = {"partitionOverwriteMode": "dynamic"}
-    flows.withColumn("run", F.lit(run)).write.mode("overwrite").options(**overwrite).partitionBy(
-        "run"
-    ).parquet(f"{table_dir}/flows")
-    rejects.withColumn("run", F.lit(run)).write.mode("overwrite").options(**overwrite).partitionBy(
-        "run"
-    ).parquet(f"{table_dir}/rejects")
-    chosen.withColumn("run", F.lit(run)).write.mode("overwrite").options(**overwrite).partitionBy(
-        "run"
-    ).parquet(f"{table_dir}/registry")
+    # A letter first: partition values that look like numbers are read as numbers.
+    run = f"r{uuid.uuid4().hex}"
+    # Literal names reach the scan, which skips row groups of other files.
+    flows, rejects = K.parse_capture_lines(lines.where(F.col("file_path").isin(new)))
+    flows.write.parquet(f"{table_dir}/flows/run={run}")
+    rejects.write.parquet(f"{table_dir}/rejects/run={run}")
+    # One file, so the registry has all names of the run or none.
+    chosen = spark.createDataFrame([(p, run) for p in new], "file_path string, run string")
+    chosen.coalesce(1).write.mode("append").parquet(f"{table_dir}/registry")
     log.info("run %s ingested %s files", run, len(new))
     return len(new)
 
 
 def ingested_flows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The flow table: rows of committed runs only."""
+    """The flow table: rows of committed runs only, none before the first."""
     registry = committed_runs(spark, table_dir)
-    flows = _read_or_none(spark, f"{table_dir}/flows")
-    if registry is None or flows is None:
-        raise ValueError(f"nothing ingested under {table_dir}")
-    runs = registry.select("run").distinct()
-    return flows.join(F.broadcast(runs), "run", "left_semi").drop("run")
+    if registry is None:
+        columns = [("line_id", "bigint"), ("meta_source", "string"), *K.FLOW_COLUMNS]
+        return spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in columns))
+    flows = spark.read.parquet(f"{table_dir}/flows")
+    return flows.join(registry.select("run").distinct(), "run", "left_semi").drop("run")
 
 
 def capture_ingest_incremental(
-    spark: SparkSession, root: str, out_dir: str | None = None, files_per_run: int = 3
+    spark: SparkSession, root: str, out_dir: str | None = None, files_per_run: int = FILES_PER_RUN
 ) -> DataFrame:
     """Ingest capture files run after run until no new file remains."""
     target = out_dir or run_dir(spark, "capture_ingest_incremental")
@@ -141,6 +127,5 @@ def latest_detector_scores(spark: SparkSession, root: str, out_dir: str | None =
     days = [r[0] for r in scores.select(F.to_date("scored_at").alias("d")).distinct().orderBy("d").collect()]
     for version, day in enumerate(days):
         apply_score_batch(scores.filter(F.to_date("scored_at") == F.lit(day)), f"{target}/table", version)
-    return latest_version(spark, f"{target}/table").select(
-        "flow_id", "detector", "score_id", "score", "scored_at"
-    )
+    table = latest_version(spark, f"{target}/table")
+    return (scores if table is None else table).select("flow_id", "detector", "score_id", "score", "scored_at")

@@ -31,6 +31,7 @@ from flowlens.operators.clean import clean_flows
 from flowlens.plans.cleaning import CLEANED_FLOWS_SQL
 from flowlens.session import run_dir
 from flowlens.sources import captures as K
+from flowlens.sources.sinks import read_saved
 from flowlens.sources.tables import CAPTURE_LINES, FLOW_RECORDS, FOREST_NODES, read_table, table_path
 
 
@@ -131,12 +132,9 @@ def merge_into_versions(table_dir: str, keys: Sequence[str]):
 
 def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
     """The newest version of a versioned table (optionally older than ``before``)."""
-    try:
-        table = spark.read.parquet(table_dir)
-    except Exception as exc:  # a table with no version yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    table = read_saved(spark, table_dir)
+    if table is None:
+        return None
     if before is not None:
         table = table.filter(F.col("version") < before)
     newest = table.agg(F.max("version")).first()[0]
@@ -161,7 +159,10 @@ def stream_label_counts(spark: SparkSession, root: str, out_dir: str | None = No
         .start()
     )
     drain(query)
-    return latest_version(spark, f"{target}/counts").select("meta_source", LABEL, "rows")
+    table = latest_version(spark, f"{target}/counts")
+    if table is None:  # no cleaned row has arrived yet
+        return spark.createDataFrame([], f"meta_source string, {LABEL} string, rows long")
+    return table.select("meta_source", LABEL, "rows")
 
 
 # A field index beyond any line: the column is absent from the file.

@@ -122,3 +122,12 @@ def test_csv_folder_matches_stored_lines(spark, data_dir, tmp_path):
     b = stored.drop("line_id")
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_headers_that_normalize_alike(spark):
+    # Made-up file: two rate columns whose names differ only in punctuation; the first one counts.
+    rows = [(1, "c/a.csv", 1, "Flow Bytes/s, Flow Bytes s,Label"), (2, "c/a.csv", 2, "1.5,2.5,BENIGN")]
+    lines = spark.createDataFrame(rows, "line_id long, file_path string, line_no long, line string")
+    flows, rejects = parse_capture_lines(lines)
+    assert [(r.flow_bytes_s, r.label) for r in flows.collect()] == [(1.5, "BENIGN")]
+    assert rejects.count() == 0

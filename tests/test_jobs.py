@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import neighbours as N
 from flowlens.plans import cleaning, ingest, models, neighbours
+from flowlens.sources import captures
 from flowlens.streaming import incremental, jobs
 
 
@@ -153,6 +154,37 @@ def test_incremental_ingest_resumes(spark, data_dir):
     assert incremental.ingest_new_files(lines, out, 5) == 0
 
 
+def test_stopped_ingest_commits_nothing(spark, monkeypatch):
+    # Made-up capture files: one with a data line, one with a header alone.
+    names = [name for name, _ in captures.FLOW_COLUMNS]
+    header, values = ",".join(names), ",".join(["1"] * (len(names) - 1) + ["BENIGN"])
+    schema = "line_id long, file_path string, line_no long, line string"
+    full = spark.createDataFrame([(1, "c/b.csv", 1, header), (2, "c/b.csv", 2, values)], schema)
+    bare = spark.createDataFrame([(3, "c/a.csv", 1, header)], schema)
+    out = tempfile.mkdtemp(prefix="run-")
+
+    def stop(*_):
+        raise InterruptedError
+
+    assert incremental.ingested_flows(spark, out).count() == 0
+    with monkeypatch.context() as patched:
+        # The names of a run are made into a table after its flows are written.
+        patched.setattr(type(spark), "createDataFrame", stop)
+        with pytest.raises(InterruptedError):
+            incremental.ingest_new_files(full, out)
+    both = full.union(bare)
+    assert incremental.ingest_new_files(both, out, 1) == 1
+    assert incremental.ingested_flows(spark, out).count() == 0
+    assert incremental.ingest_new_files(both, out, 1) == 1
+    assert [r.line_id for r in incremental.ingested_flows(spark, out).collect()] == [2]
+
+
+def test_stream_counts_without_flows(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="run-")
+    spark.read.parquet(f"{data_dir}/odd/flow_records.parquet").limit(0).write.parquet(f"{root}/flow_records.parquet")
+    assert jobs.stream_label_counts(spark, root).count() == 0
+
+
 def test_latest_scores_replay_is_idempotent(spark, data_dir):
     root = f"{data_dir}/odd"
     scores = spark.read.parquet(f"{root}/detector_scores.parquet")
