@@ -4,7 +4,8 @@ Three fast Hadamard rotations with random signs turn a vector; its largest
 coordinate and that coordinate's sign are one hash.  Three such hashes are a
 bucket, and every vector also enters the next-best buckets of each table, so two
 close vectors miss each other in all tables with a chance below one in ten
-thousand.  Candidate pairs are verified by their exact cosine.  Links are counted
+thousand.  All vectors of a bucket are compared by their exact cosine, unless other
+links have joined them already.  Links are counted
 inside the resulting groups, block by block, where every pair is compared.
 """
 
@@ -19,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.graph import bucket_groups
+from flowlens.llm.graph import bucket_groups, small_side
 from flowlens.llm.text import mix
 from flowlens.sources.sinks import Workspace
 
@@ -28,6 +29,8 @@ HASHES = 3
 PROBES = 8
 NEAR_COORDINATES = 4
 BLOCK = 512
+#: Vectors on each side of one comparison inside a bucket.
+BUCKET_BLOCK = 2_048
 _CHOICES = np.array(list(product(range(NEAR_COORDINATES), repeat=HASHES)))
 
 
@@ -118,6 +121,14 @@ def close_pairs(units: DataFrame, pairs: DataFrame, cosine: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(confirmed, "a long, b long")
 
 
+def close_matrix(x: np.ndarray, y: np.ndarray, cosine: float) -> np.ndarray:
+    """Which unit vectors of ``x`` and ``y``, given as bytes, have a cosine of ``cosine`` or more."""
+    sizes = [np.array([len(v) for v in side]) for side in (x, y)]
+    width = int(max(s.max() for s in sizes))
+    left, right = (np.frombuffer(b"".join(v.ljust(width, b"\0") for v in side)).reshape(len(side), -1) for side in (x, y))
+    return (left @ right.T >= cosine) & (sizes[0][:, None] == sizes[1])
+
+
 def links_in_groups(grouped: DataFrame, cosine: float) -> DataFrame:
     """``id, others``: how many rows each member of a group is linked with, copies counted.
 
@@ -170,7 +181,12 @@ def near_vectors(
     classes = work.save(usable.groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "classes")
     units = work.save(usable.join(classes.select(F.col("first").alias("id"), "copies"), "id"), "distinct")
     groups = bucket_groups(
-        units.select("id", F.explode("keys").alias("key")), lambda pairs: close_pairs(units, pairs, cosine), work
+        units.select("id", F.explode("keys").alias("key")),
+        lambda pairs: close_pairs(units, pairs, cosine),
+        lambda wanted: units.join(small_side(wanted), "id", "left_semi").select("id", F.col("unit").alias("item")),
+        lambda x, y: close_matrix(x, y, cosine),
+        BUCKET_BLOCK,
+        work,
     )
     grouped = groups.withColumnRenamed("node", "id").join(units.select("id", "unit", "copies"), "id")
     counts = work.save(links_in_groups(work.save(grouped, "grouped"), cosine), "counts")

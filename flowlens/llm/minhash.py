@@ -4,9 +4,9 @@ Every document's set of word shingles is hashed once; the hash range is cut into
 bins and the smallest hash of each bin is kept.  An empty bin borrows the value
 of the first filled bin in a fixed random order of its own, which keeps the
 chance of agreement equal to the similarity.  Bins are banded into bucket keys.
-Each bucket contributes a star: every member is paired with one centre, so pairs
-grow with the members and not with their square.  Pairs become links only after
-a comparison of the full sets.
+Each bucket contributes a star: every member is paired with one centre.  Members
+that no link has joined by then are compared with all others of their bucket.
+Pairs become links only after a comparison of the full sets.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ from flowlens.sources.sinks import Workspace
 BINS = 128
 BAND_ROWS = 5
 BANDS = BINS // BAND_ROWS
+#: Documents on each side of one comparison inside a bucket, and shingles compared at a time.
+BUCKET_BLOCK = 256
+COLUMNS = 8_192
 _ORDER = np.argsort(mix(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
 _LOW = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
 
@@ -77,13 +80,42 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(rows, "id long, n_shingles long, set_hash binary, keys array<long>")
 
 
-def linked_pairs(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` whose full shingle sets reach the similarity ``percent`` / 100."""
+def shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``id, item``: the shingle sets, as bytes, of the documents whose ``id`` is in ``wanted``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(raw, size).tobytes() for raw in texts(batch, "text")]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "found"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "item"])
+
+    return docs.join(small_side(wanted), "id", "left_semi").mapInArrow(sets, "id long, item binary")
+
+
+def similar_matrix(x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
+    """Which shingle sets of ``x`` and ``y``, given as bytes, reach the similarity ``percent`` / 100."""
+    sizes = [np.array([len(v) // 8 for v in side]) for side in (x, y)]
+    flat = [np.frombuffer(b"".join(side), np.uint64) for side in (x, y)]
+    owner = [np.repeat(np.arange(len(s)), s) for s in sizes]
+    known = np.intersect1d(*flat)
+    place = [np.searchsorted(known, f) for f in flat]
+    held = [known[np.minimum(p, len(known) - 1)] == f if len(known) else np.zeros(len(f), bool) for p, f in zip(place, flat)]
+    owner, place = [o[h] for o, h in zip(owner, held)], [p[h] for p, h in zip(place, held)]
+    both = np.zeros((len(x), len(y)), np.int64)
+    order = [np.argsort(p, kind="stable") for p in place]
+    owner, place = [o[k] for o, k in zip(owner, order)], [p[k] for p, k in zip(place, order)]
+    for at in range(0, len(known), COLUMNS):
+        sides = []
+        for n, o, p in zip(map(len, sizes), owner, place):
+            low, high = np.searchsorted(p, (at, at + COLUMNS))
+            has = np.zeros((n, min(COLUMNS, len(known) - at)), np.float32)
+            has[o[low:high], p[low:high] - at] = 1
+            sides.append(has)
+        both += (sides[0] @ sides[1].T).astype(np.int64)
+    return 100 * both >= percent * (sizes[0][:, None] + sizes[1] - both)
+
+
+def linked_pairs(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``pairs`` whose full shingle sets reach the similarity ``percent`` / 100."""
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,9 +127,9 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame, size: int, percent: int) ->
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    found = docs.join(small_side(wanted), "id", "left_semi").mapInArrow(sets, "id long, found binary")
-    left = found.select(F.col("id").alias("a"), F.col("found").alias("x"))
-    right = found.select(F.col("id").alias("b"), F.col("found").alias("y"))
+    found = shingle_sets(docs, wanted, size)
+    left = found.select(F.col("id").alias("a"), F.col("item").alias("x"))
+    right = found.select(F.col("id").alias("b"), F.col("item").alias("y"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(confirmed, "a long, b long")
 
 
@@ -123,7 +155,12 @@ def near_duplicates(
     )
     distinct = rows.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
     groups = bucket_groups(
-        distinct.select("id", F.explode("keys").alias("key")), lambda pairs: linked_pairs(docs, pairs, size, percent), work
+        distinct.select("id", F.explode("keys").alias("key")),
+        lambda pairs: linked_pairs(docs, pairs, size, percent),
+        lambda wanted: shingle_sets(docs, wanted, size),
+        lambda x, y: similar_matrix(x, y, percent),
+        BUCKET_BLOCK,
+        work,
     )
     component = F.coalesce("component", "first", "id")
     return (
