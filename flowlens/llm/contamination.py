@@ -1,8 +1,8 @@
 """Benchmark items in training texts, also where they were edited.
 
-The rarest three-word runs of each item, by the number of documents that hold them,
-are its seeds.  Where a seed stands in a document, a local (Smith-Waterman)
-alignment of the item with the words around it tells how much of the item is there.
+All three-word runs of an item are its seeds: an edit breaks some of them, and no one
+knows which.  Where a seed stands in a document and the words around it hold enough of the
+item's words, a local (Smith-Waterman) alignment tells how much of the item is there.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ class Items(NamedTuple):
 
 
 def prepare(rows: list[tuple[int, str]]) -> Items:
-    """All runs of all items as seeds; :func:`rare_seeds` keeps the rare ones."""
+    """The items with all their runs as seeds."""
     found = [word_spans(np.frombuffer(text.encode(), np.uint8))[0] for _, text in rows]
     lengths = np.array([len(w) for w in found], np.int64)
     words = np.zeros((len(rows), int(lengths.max(initial=1))), np.uint64)
@@ -77,14 +77,12 @@ def prepare(rows: list[tuple[int, str]]) -> Items:
     return Items(np.array([k for k, _ in rows], np.int64), words, lengths, flat[order], item[order], at[order])
 
 
-def rare_seeds(items: Items, seen: dict[int, int]) -> Items:
-    """Keep the half of each item's runs that fewest documents hold, ties included."""
-    counts = np.array([seen.get(int(s), 0) for s in items.seeds.view(np.int64)])
-    limit = np.zeros(len(items.ids))
-    for k in range(len(items.ids)):
-        limit[k] = np.median(counts[items.seed_item == k]) if (items.seed_item == k).any() else 0
-    rare = counts <= limit[items.seed_item]
-    return items._replace(seeds=items.seeds[rare], seed_item=items.seed_item[rare], seed_at=items.seed_at[rare])
+def held_words(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """How many words of each item stand anywhere in its window: no alignment matches more."""
+    found = np.zeros(len(items), np.int64)
+    for k in range(items.shape[1]):
+        found += (windows == items[:, k : k + 1]).any(axis=1)
+    return found
 
 
 def find_items(words: np.ndarray, items: Items) -> list[tuple[int, int, int, float]]:
@@ -111,6 +109,10 @@ def find_items(words: np.ndarray, items: Items) -> list[tuple[int, int, int, flo
         inside = (place >= 0) & (place < len(words)) & (np.arange(3 * width) < 3 * length[:, None])
         windows = np.where(inside, words[np.clip(place, 0, len(words) - 1)], np.uint64(1))
         own = items.words[item, :width]
+        enough = held_words(own, windows) >= LEAST_SCORE * length
+        if not enough.any():
+            continue
+        item, length, start, own, windows = (x[enough] for x in (item, length, start, own, windows))
         score, end = align(own, windows)
         good = np.flatnonzero(score >= LEAST_SCORE * MATCH * length)
         if len(good):
@@ -153,20 +155,7 @@ def contaminated(
 
 
 def _search(docs: DataFrame, items: Items, shape: str) -> DataFrame:
-    known = docs.sparkSession.sparkContext.broadcast(np.unique(items.seeds))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            total = np.zeros(len(known.value), np.int64)
-            for raw in texts(batch, "text"):
-                runs = shingles(word_spans(raw)[0], SIZE)
-                at = np.minimum(np.searchsorted(known.value, runs), len(known.value) - 1)
-                total[np.unique(at[known.value[at] == runs])] += 1
-            some = total > 0
-            yield pa.RecordBatch.from_arrays([pa.array(known.value[some].view(np.int64)), pa.array(total[some])], ["seed", "n"])
-
-    counts = docs.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect()
-    chosen = docs.sparkSession.sparkContext.broadcast(rare_seeds(items, {r.seed: r.n for r in counts}))
+    chosen = docs.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = chosen.value
