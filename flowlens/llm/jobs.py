@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import bpe, compression, contamination, embeddings, licenses, minhash, passages, quality, sharding, token_files
+from flowlens.llm import bpe, compression, contamination, embeddings, licenses, minhash, passages, pieces, quality, sharding, token_files
 from flowlens.session import run_dir
 from flowlens.sources.tables import read_table
 
@@ -52,6 +52,18 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's sentence-piece ids, and of the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = pieces.encode_and_decode(read_table(spark, root, "documents").select("doc_id", "text"), model)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def document_token_file(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents to a compressed token file, and list what reading it gives."""
     path = f"{run_dir(spark, 'document_tokens')}/tokens"
