@@ -45,7 +45,8 @@ def bucket_keys(found: np.ndarray) -> np.ndarray:
     filled = first[1:] > first[:-1]
     values = found[np.minimum(first[:-1], len(found) - 1)]
     if not filled.all():
-        values = values[_ORDER[np.arange(BINS), filled[_ORDER].argmax(axis=1)]]
+        borrowed = values[_ORDER[np.arange(BINS), filled[_ORDER].argmax(axis=1)]]
+        values = np.where(filled, values, borrowed)
     rows = values[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for k in range(BAND_ROWS):
