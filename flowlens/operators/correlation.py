@@ -113,3 +113,23 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("a") + 1)
     name_of_b = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("b") + 1)
     return pairs.select(name_of.alias("col_a"), name_of_b.alias("col_b"), r.cast("double").alias("r"))
+
+
+def correlated_pairs(df: DataFrame, threshold: float = 0.9, cols: Sequence[str] | None = None) -> DataFrame:
+    """``col_a, col_b, r, cluster`` of each pair of columns with ``|r| >= threshold``.
+
+    ``col_a`` comes first in the column order.  Columns that pairs link, directly or over
+    others, are a cluster named by its first column, so keeping one column of each
+    cluster loses little.  The correlations are one number per pair of columns, so the
+    clusters are found on the driver whatever the number of rows.
+    """
+    names = list(cols) if cols is not None else numeric_columns(df)
+    place = {name: k for k, name in enumerate(names)}
+    strong = correlation_matrix(df, names).where(F.abs("r") >= threshold).collect()
+    pairs = sorted((place[p.col_a], place[p.col_b], p.r) for p in strong if place[p.col_a] < place[p.col_b])
+    first = list(range(len(names)))
+    for a, b, _ in pairs:
+        low, high = sorted((first[a], first[b]))
+        first = [low if f == high else f for f in first]
+    rows = [(names[a], names[b], r, names[first[a]]) for a, b, r in pairs]
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double, cluster string")

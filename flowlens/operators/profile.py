@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import (
@@ -36,7 +36,7 @@ INF = float("inf")
 KERNEL_REACH = 8.0
 
 
-def _long(df: DataFrame, names: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
+def long_values(df: DataFrame, names: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
     """Unpivot ``names`` into (ids..., column, value double); NaN becomes NULL."""
     typed = df.select(
         *[col(i) for i in ids],
@@ -197,17 +197,8 @@ def label_frequency(counts: DataFrame) -> DataFrame:
     )
 
 
-def describe(
-    df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True, by: str | None = None
-) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max of each column.
-
-    NaN counts as missing.  Moments come from one wide aggregate (per value
-    of ``by`` when given, which then leads the output); quartiles from
-    :func:`exact_quantiles` (or the sketch when ``exact`` is False).
-    """
-    names = list(cols) if cols is not None else numeric_columns(df)
-    ids = [by] if by is not None else []
+def moments(df: DataFrame, names: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
+    """count, mean, sample std, min and max of each column, one row per column and group of ``ids``."""
     aggs = []
     for i, c in enumerate(names):
         v = nan_to_null(col(c).cast("double"))
@@ -219,7 +210,7 @@ def describe(
             F.max(v).alias(f"hi{i}"),
         ]
     wide = df.groupBy(*[col(b) for b in ids]).agg(*aggs)
-    moments = wide.select(
+    return wide.select(
         *[col(b) for b in ids],
         F.explode(
             F.array(
@@ -237,9 +228,22 @@ def describe(
             )
         ).alias("s"),
     ).select(*[col(b) for b in ids], "s.*")
-    long = _long(df, names, ids=ids)
+
+
+def describe(
+    df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True, by: str | None = None
+) -> DataFrame:
+    """count, mean, sample std, min, quartiles and max of each column.
+
+    NaN counts as missing.  Moments come from one wide aggregate (per value
+    of ``by`` when given, which then leads the output); quartiles from
+    :func:`exact_quantiles` (or the sketch when ``exact`` is False).
+    """
+    names = list(cols) if cols is not None else numeric_columns(df)
+    ids = [by] if by is not None else []
+    long = long_values(df, names, ids=ids)
     quant = (exact_quantiles if exact else approx_quantiles)(long, [*ids, "column"], "value")
-    return moments.join(quant.drop("n"), on=[*ids, "column"], how="left").select(
+    return moments(df, names, ids).join(quant.drop("n"), on=[*ids, "column"], how="left").select(
         *[col(b) for b in ids],
         "column",
         "count",
@@ -254,7 +258,7 @@ def describe(
 
 
 def _box_fences(df: DataFrame, by: str, cols: Sequence[str], whis: float, exact: bool):
-    long = _long(df.filter(col(by).isNotNull()), cols, ids=[by]).withColumnRenamed(by, "label")
+    long = long_values(df.filter(col(by).isNotNull()), cols, ids=[by]).withColumnRenamed(by, "label")
     quant = (exact_quantiles if exact else approx_quantiles)(long, ["label", "column"], "value")
     iqr = F.col("q2") - F.col("q0")
     fences = quant.select(
@@ -432,7 +436,7 @@ def class_density(
     """
     names = list(cols)
     labelled = df.filter(col(by).isNotNull())
-    long = _long(labelled, names, ids=[by]).withColumnRenamed(by, "label").withColumnRenamed(
+    long = long_values(labelled, names, ids=[by]).withColumnRenamed(by, "label").withColumnRenamed(
         "column", "feature"
     ).filter(F.col("value").isNotNull())
     totals = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n_feature"))
@@ -544,3 +548,33 @@ def attack_share_by(
         F.count_if(col(label) != F.lit(negative)).alias("attacks"),
     )
 
+
+def canonical_labels(df: DataFrame, label: str = LABEL) -> DataFrame:
+    """``label, canonical, rows``: one class name for all spellings of each label.
+
+    Two labels are one class if their letters and digits are equal once case is ignored.
+    The class is named by its most frequent spelling, one without the replacement character
+    U+FFFD if there is any; ties go to the first in code-point order.  A label without
+    letters or digits stays alone.  NULL labels are left out.  Rows are counted per label
+    first, so the window covers one row per label.
+    """
+    counts = distinct_labels(df.where(col(label).isNotNull()), label)
+    letters = F.lower(F.regexp_replace("label", r"[^\p{L}\p{N}]", ""))
+    spelling = F.struct(letters, F.when(letters == "", F.col("label")))
+    best = F.struct(F.contains("label", F.lit("\ufffd")).alias("broken"), (-F.col("rows")).alias("fewer"), "label")
+    named = counts.withColumn("spelling", spelling).withColumn("best", F.min(best).over(Window.partitionBy("spelling")))
+    return named.select("label", F.col("best.label").alias("canonical"), "rows")
+
+
+def arrival_lag(started: str = "flow_start", landed: str = "ingested_at") -> Column:
+    """How long after its start a flow landed, in seconds, exact to the microsecond."""
+    return (col(landed) - col(started)).cast("interval second").cast("decimal(18,6)")
+
+
+def late_arrivals(df: DataFrame, by: str = "meta_source", threshold_seconds: int = 3600) -> DataFrame:
+    """Rows per group, how many of them landed more than the threshold after their start, and the longest lag."""
+    lag = arrival_lag()
+    counts = df.groupBy(col(by)).agg(
+        F.count("*").alias("flows"), F.count_if(lag > threshold_seconds).alias("late_flows"), F.max(lag).cast("double").alias("max_lag_seconds")
+    )
+    return counts.select(by, "flows", "late_flows", (F.col("late_flows") / F.col("flows")).alias("late_share"), "max_lag_seconds")

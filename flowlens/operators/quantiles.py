@@ -40,6 +40,11 @@ def exact_quantiles(
         .agg(F.count(F.lit(1)).alias("_cnt"))
     )
     ranked = running_totals(counts, group_cols, [F.col("_v")], {"c": F.col("_cnt")}, partitions)
+    return pick_quantiles(ranked, group_cols, probs)
+
+
+def pick_quantiles(ranked: DataFrame, group_cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """The quantiles of counted values ``_v`` that already have running totals ``c_*`` per group."""
     # Target order statistics (0-based) per group and probability.
     groups = ranked.select(*[col(g) for g in group_cols], F.col("c_group").alias("n")).distinct()
     pos = F.col("p") * (F.col("n") - 1)

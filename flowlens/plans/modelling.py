@@ -3,14 +3,15 @@ split and folds, scaling, class weights, the per-label sample and the
 principal-component projection.
 
 Rows carry their features through every step (a flow may be repeated, so
-joining back on flow_id would multiply copies).  Each step that the next one
-counts before it proceeds is written to the shared folder and read back,
-which cuts the lineage and lets a lost executor recompute only one step.
+joining back on flow_id would multiply copies).  The rows that rebalancing keeps
+are written to the shared folder once and read back, which cuts the lineage and
+lets a lost executor recompute only the steps after it.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,16 +72,17 @@ def feature_names(spark: SparkSession, root: str) -> list[str]:
     return numeric_columns(cleaned_flows(spark, root))
 
 
-def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled cleaned flows with all 42 features present, packed with the target y."""
+def feature_vectors(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Labelled cleaned flows with all features (or ``names``) present, packed with the target y."""
     cleaned = cleaned_flows(spark, root)
-    return X.assemble_features(cleaned, numeric_columns(cleaned))
+    return X.assemble_features(cleaned, names or numeric_columns(cleaned))
 
 
-def rebalanced(spark: SparkSession, root: str, cap: int = BENIGN_CAP, seed: int = 42) -> DataFrame:
+def rebalanced(
+    spark: SparkSession, root: str, cap: int = BENIGN_CAP, seed: int = 42, names: Sequence[str] | None = None
+) -> DataFrame:
     """Feature vectors with benign rows capped at ``cap`` by seeded choice; attacks kept."""
-    vectors = materialize(feature_vectors(spark, root), "feature_vectors")
-    return S.cap_groups(vectors, "y", cap, seed, "downsample", only=[0])
+    return S.cap_groups(feature_vectors(spark, root, names), "y", cap, seed, "downsample", only=[0])
 
 
 def downsample_benign(spark: SparkSession, root: str) -> DataFrame:
@@ -91,10 +93,16 @@ def downsample_benign(spark: SparkSession, root: str) -> DataFrame:
     return kept
 
 
-def split_rows(spark: SparkSession, root: str, cap: int = BENIGN_CAP, seed: int = 42) -> DataFrame:
-    """Rebalanced rows with ``split`` 80/20 stratified by class, saved."""
-    rows = materialize(rebalanced(spark, root, cap, seed), "rebalanced")
-    return materialize(S.stratified_split(rows, "y", 0.2, seed), "split")
+def split_rows(
+    spark: SparkSession, root: str, cap: int = BENIGN_CAP, seed: int = 42, names: Sequence[str] | None = None
+) -> DataFrame:
+    """Rebalanced rows with ``split`` 80/20 stratified by class.
+
+    Only the kept rows are written, once; the split is worked out from their ids and classes
+    whenever it is read, and copies of a row that may change places are equal.
+    """
+    rows = materialize(rebalanced(spark, root, cap, seed, names), "rebalanced")
+    return S.stratified_split(rows, "y", 0.2, seed)
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +116,9 @@ def train_folds(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> D
 
 
 def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
-    return train_folds(spark, root).select(FLOW_ID, "y", "fold")
+    """Folds depend only on ids and classes, so no feature is read or scaled."""
+    train = split_rows(spark, root).where("split = 'train'").select(FLOW_ID, "y")
+    return S.stratified_folds(train).select(FLOW_ID, "y", "fold")
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +209,7 @@ def pca_fit(scaled: DataFrame, width: int, k: int = 2):
 
 def pca_components(spark: SparkSession, root: str) -> DataFrame:
     """The top two principal directions of the standardized features."""
-    scaled = materialize(standardize_features(spark, root), "pca_input")
+    scaled = standardize_features(spark, root)
     width = len(feature_names(spark, root))
     comps, values, trace = pca_fit(scaled, width)
     rows = [
@@ -214,7 +224,7 @@ def pca_components(spark: SparkSession, root: str) -> DataFrame:
 
 def pca_projection(spark: SparkSession, root: str) -> DataFrame:
     """Every model row's scores on the top two principal components."""
-    scaled = materialize(standardize_features(spark, root), "pca_input")
+    scaled = standardize_features(spark, root)
     width = len(feature_names(spark, root))
     comps, _, _ = pca_fit(scaled, width)
     return scaled.select(

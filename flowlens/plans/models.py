@@ -22,6 +22,7 @@ from flowlens.plans.modelling import (
     feature_names,
     materialize,
     scaled_splits,
+    split_rows,
     train_folds,
 )
 from flowlens.session import run_dir
@@ -86,13 +87,15 @@ def _fit_on_train(spark: SparkSession, root: str):
 
 
 def logreg_fit(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Coefficients (position 0 is the intercept) of the weighted model; the
-    fitted coefficients are also saved for later scoring."""
-    _, model = _fit_on_train(spark, root)
-    target = out_dir or run_dir(spark, "logreg_model")
-    table = spark.createDataFrame(model.as_rows(), "position int, coefficient double")
-    table.coalesce(1).write.mode("overwrite").parquet(f"{target}/coefficients")
-    return spark.read.parquet(f"{target}/coefficients")
+    """Coefficients (position 0 is the intercept) of the weighted model.
+
+    They are saved together with the feature names and the scaler, so that
+    :meth:`flowlens.operators.logistic.Detector.load` can score new flows.
+    """
+    target = f"{out_dir or run_dir(spark, 'logreg_model')}/detector"
+    train = split_rows(spark, root).where("split = 'train'")
+    L.fit_detector(train, feature_names(spark, root)).save(spark, target)
+    return spark.read.parquet(target).select("position", "coefficient")
 
 
 def logreg_test_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from flowlens.plans import cleaning, detectors, ingest, modelling, models, profiling
+from flowlens.plans import cleaning, detectors, exploration, ingest, modelling, models, profiling
 
 TABLES = ["flow_records", "capture_lines", "detector_scores", "capture_files", "forest_nodes"]
 
@@ -55,6 +55,12 @@ JOBS = [
     (detectors.detector_metrics_by_attack, detectors.DETECTOR_METRICS_BY_ATTACK_SQL),
     (profiling.day_label_frequency, profiling.DAY_LABEL_FREQUENCY_SQL),
     (profiling.day_describe_features, profiling.DAY_DESCRIBE_FEATURES_SQL),
+    (exploration.attack_feature_separation, exploration.ATTACK_FEATURE_SEPARATION_SQL),
+    (exploration.capture_feature_behaviour, exploration.CAPTURE_FEATURE_BEHAVIOUR_SQL),
+    (exploration.correlated_features, exploration.CORRELATED_FEATURES_SQL),
+    (exploration.canonical_labels, exploration.CANONICAL_LABELS_SQL),
+    (exploration.late_arrivals, exploration.LATE_ARRIVALS_SQL),
+    (exploration.exploration_report, exploration.EXPLORATION_REPORT_SQL),
 ]
 
 
