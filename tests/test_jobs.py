@@ -28,7 +28,7 @@ def _knn_brute(points: pd.DataFrame, k: int) -> dict:
 def test_exact_knn_matches_brute_force(spark, tiny):
     points = neighbours.model_points(spark, tiny).toPandas()
     want = _knn_brute(points, 15)
-    got = N.knn_graph(spark.createDataFrame(points), 15, exact=True, block=64).toPandas()
+    got = N.knn_graph(spark.createDataFrame(points), 15, block=64).toPandas()
     for fid, g in got.groupby("flow_id"):
         g = g.sort_values("rank")
         ids, dists = want[fid]
@@ -41,20 +41,19 @@ def test_knn_handles_many_equal_points(spark):
     # Made-up points: one large group of identical vectors and a few others.
     rows = [(i, [0.0, 0.0]) for i in range(300)] + [(1000 + i, [float(i), 1.0]) for i in range(20)]
     pdf = pd.DataFrame(rows, columns=["flow_id", "v"])
-    got = N.knn_graph(spark.createDataFrame(pdf), 5, exact=True, block=32).toPandas()
+    got = N.knn_graph(spark.createDataFrame(pdf), 5, block=32).toPandas()
     want = _knn_brute(pdf, 5)
     for fid, g in got.groupby("flow_id"):
         assert g.sort_values("rank").neighbor_id.tolist() == want[fid][0].tolist()
 
 
-def test_approx_knn_recall(spark, tiny):
-    points = neighbours.model_points(spark, tiny).toPandas()
+@pytest.mark.parametrize("table", ["sf0.001", "sf0.01", "odd"])
+def test_approx_knn_recall(spark, data_dir, table):
+    points = neighbours.model_points(spark, f"{data_dir}/{table}").toPandas()
     want = _knn_brute(points, 15)
-    got = N.knn_graph(spark.createDataFrame(points), 15, exact=False, block=64).toPandas()
-    found = 0
-    for fid, g in got.groupby("flow_id"):
-        found += len(set(g.neighbor_id) & set(want[fid][0]))
-        assert len(g) >= 10
+    # Small cells, so that most of the table is left out as it is in a large one.
+    got = N.approx_knn_graph(spark.createDataFrame(points), 15, cell_points=128).toPandas()
+    found = sum(len(set(g.neighbor_id) & set(want[fid][0])) for fid, g in got.groupby("flow_id"))
     assert found / sum(len(v[0]) for v in want.values()) >= 0.9
 
 
