@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.bpe import small_batches
-from flowlens.llm.text import texts
+from flowlens.llm.text import bound_batches, texts
 from flowlens.sources.sinks import Workspace
 
 ORDER = 5
@@ -169,6 +169,7 @@ def text_scores(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     """
     spark = docs.sparkSession
     work = Workspace(spark, "text_scores")
+    bound_batches(docs.sparkSession)
     docs = docs.select(
         F.col(id_column).alias("id"), F.coalesce(learn, F.lit(False)).alias("learned"), F.col(text_column).alias("text")
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.graph import bucket_groups, small_side
-from flowlens.llm.text import mix, shingles, texts, word_spans
+from flowlens.llm.text import bound_batches, mix, shingles, texts, word_spans
 from flowlens.sources.sinks import Workspace
 
 BINS = 128
@@ -148,6 +148,7 @@ def near_duplicates(
     other columns are ignored.
     """
     work = Workspace(docs.sparkSession, "near_duplicates")
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     rows = work.save(signatures(docs, size), "signatures")
     classes = work.save(

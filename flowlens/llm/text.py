@@ -11,12 +11,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
+#: Bytes that Spark hands to a Python task at a time, unless the session sets another bound.
+BATCH_BYTES = "16m"
 BLOCK_BYTES = 1 << 20
 _ODD = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep batches of whole texts small, so that long ones do not fill an executor."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if key not in spark.conf.getAll:
+        spark.conf.set(key, BATCH_BYTES)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that every input bit moves every output bit."""
     x = x ^ (x >> np.uint64(30))
