@@ -1,9 +1,14 @@
 """How well a byte model predicts a text: prediction by partial matching.
 
-The model reads lower-cased words, one space between them, byte by byte.  A trie
-holds what followed each context of up to five bytes in the training documents.
-The longest known context predicts; a byte it has not seen costs an escape, and
-the next shorter context predicts among the bytes that are left.
+The model reads lower-cased words, one space between them, byte by byte.  It knows
+what followed each context of up to six bytes in the training documents.  The longest
+known context predicts; a byte it has not seen costs an escape, and the next shorter
+context predicts among the bytes that are left.  Shorter contexts count each longer one
+once, since they are asked only where those fail, and how often an escape is right is
+measured by leaving out one training byte at a time.
+
+All contexts are kept, in a table.  Tasks hold the most common ones; the other bytes of
+the texts are joined with the table.
 """
 
 from __future__ import annotations
@@ -13,22 +18,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.llm.bpe import small_batches
 from flowlens.llm.text import bound_batches, texts
 from flowlens.sources.sinks import Workspace
 
-ORDER = 5
+ORDER = 6
 END = b"\n"
-#: A context-and-byte pair stays in the trie when it makes up this share of all training bytes
-#: or more, so each order has at most 4 million, however long the corpus is.
-LEAST_BYTE_SHARE = 2.0**-22
+#: Context-and-byte codes that every task holds, whatever the corpus; the others are joined.
+COMMON_CODES = 1 << 21
 #: Words from this share of all training tokens on are sent to every task, at most 524,288.
 LEAST_WORD_SHARE = 2.0**-19
 CHUNK_BYTES = 1 << 22
-CACHE_BITS = 21
+SLOT_BITS = 22
 
 
 def byte_codes(rows: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -50,58 +54,45 @@ def byte_codes(rows: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         yield codes, np.clip(begins - low, 0, len(codes)), np.clip(stops - low, 0, len(codes))
 
 
-class ByteTrie:
-    """Log10 probabilities of bytes after their longest known context."""
-
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """``counts[k]``: codes of ``k`` context bytes and a byte, ascending, with how often each was seen."""
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-        for codes, n in counts:
-            context, own = np.unique(codes >> 8, return_inverse=True)
-            total, kinds = np.bincount(own, n), np.bincount(own)
-            # What shorter contexts give to the bytes seen here is excluded after an escape.
-            taken = np.bincount(own, 10.0 ** self.log10(codes, len(self.levels) - 1)) if len(codes) else total
-            # Half a count of every byte seen goes to the escape.
-            escape = np.log10(kinds / (2 * total)) - np.log10(np.maximum(1 - taken, 1e-12))
-            self.levels.append((codes, np.log10((n - 0.5) / total[own]), context, escape))
-
-    def log10(self, codes: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """The log10 probability of the last byte of each code after up to ``order`` bytes before it."""
-        out = np.zeros(len(codes))
-        left = np.arange(len(codes))
-        for k in range(order, -1, -1):
-            known, own, context, escape = self.levels[k]
-            if not len(known) or not len(left):
-                continue
-            code = codes[left] & ((1 << 8 * (k + 1)) - 1)
-            at = np.minimum(np.searchsorted(known, code), len(known) - 1)
-            hit = known[at] == code
-            out[left[hit]] += own[at[hit]]
-            left, code = left[~hit], code[~hit] >> 8
-            at = np.minimum(np.searchsorted(context, code), len(context) - 1)
-            out[left] += np.where(context[at] == code, escape[at], 0.0)
-        out[left] -= np.log10(256)
-        return out
-
-    def scores(self, rows: list[bytes]) -> np.ndarray:
-        """The log10 probability of each row and its end."""
-        if not hasattr(self, "cached"):
-            self.cached = np.full(1 << CACHE_BITS, -1, np.int64), np.zeros(1 << CACHE_BITS)
-        known, values = self.cached
-        out = np.zeros(len(rows))
+class CommonCodes:
+    """Chances of the most common codes: looked up by hash, where two share a place by search."""
+
+    def __init__(self, codes: np.ndarray, chances: np.ndarray, times: np.ndarray) -> None:
+        order = np.argsort(codes)
+        self.codes, self.chances = codes[order], chances[order]
+        self.places = np.zeros(1 << SLOT_BITS, np.int32)
+        # Of codes in one place the last stays, which is the most common.
+        often = np.argsort(times[order], kind="stable")
+        self.places[self._slots(self.codes[often])] = often
+
+    @staticmethod
+    def _slots(codes: np.ndarray) -> np.ndarray:
+        return (codes * np.int64(0x1E3779B97F4A7C15)) >> (64 - SLOT_BITS) & ((1 << SLOT_BITS) - 1)
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chance of each code, 0 for those not held, and where these stand."""
+        if not len(self.codes):
+            return np.zeros(len(codes)), np.arange(len(codes))
+        at = self.places[self._slots(codes)]
+        left = np.flatnonzero(self.codes[at] != codes)
+        at[left] = np.minimum(np.searchsorted(self.codes, codes[left]), len(self.codes) - 1)
+        found = self.chances[at]
+        left = left[self.codes[at[left]] != codes[left]]
+        found[left] = 0
+        return found, left
+
+    def scores(self, rows: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The summed chances of each row and its end, and the row's codes that are not held."""
+        out, rest = np.zeros(len(rows)), [[] for _ in rows]
         for codes, begins, stops in byte_codes(rows):
-            slot = ((codes * np.int64(0x1E3779B97F4A7C15)) >> (64 - CACHE_BITS)) & ((1 << CACHE_BITS) - 1)
-            found = values[slot]
-            new = np.flatnonzero(known[slot] != codes)
-            fresh, own = np.unique(codes[new], return_inverse=True)
-            lengths = self.log10(fresh)
-            found[new] = lengths[own]
-            # Of two codes in one slot the later stays; both arrays take the same one.
-            order = np.unique(slot[new], return_index=True)[1]
-            known[slot[new][order]], values[slot[new][order]] = codes[new][order], found[new][order]
+            begins = np.minimum(begins, stops)
+            found, left = self.find(codes)
             total = np.append(0.0, np.cumsum(found))
-            out += total[stops] - total[np.minimum(begins, stops)]
-        return out
+            out += total[stops] - total[begins]
+            low, high = np.searchsorted(left, begins), np.searchsorted(left, stops)
+            for k in np.flatnonzero(high > low):
+                rest[k].append(codes[left[low[k] : high[k]]])
+        return out, [np.concatenate(parts) if parts else np.empty(0, np.int64) for parts in rest]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -127,33 +118,85 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(rows, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_trie(docs: DataFrame, work: Workspace) -> ByteTrie:
-    """The trie of the rows of ``docs`` (``text``)."""
+def count_codes(docs: DataFrame) -> DataFrame:
+    """``code, n, times`` of every code in ``docs`` (``text, learn``): how often where ``learn`` holds, and in all."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            code, n = np.empty(0, np.int64), np.empty(0, np.int64)
-            for part in small_batches(iter([batch])):
-                for codes, begins, stops in byte_codes([b" ".join(raw.tobytes().lower().split()) for raw in texts(part, "text")]):
+            learn = batch.column(1).to_pylist()
+            plain = [b" ".join(raw.tobytes().lower().split()) for raw in texts(batch, "text")]
+            parts = [np.empty((3, 0), np.int64)]
+            for own in (True, False):
+                for codes, begins, stops in byte_codes([row for row, known in zip(plain, learn) if known == own]):
                     edges = np.zeros(len(codes) + 1, np.int8)
                     np.add.at(edges, begins, 1)
                     np.add.at(edges, np.maximum(begins, stops), -1)
-                    seen, counts = np.unique(codes[np.cumsum(edges[:-1]) > 0], return_counts=True)
-                    code, own = np.unique(np.append(code, seen), return_inverse=True)
-                    n = np.bincount(own, np.append(n, counts)).astype(np.int64)
-            found = pa.RecordBatch.from_arrays([pa.array(code), pa.array(n)], ["code", "n"])
+                    seen, times = np.unique(codes[np.cumsum(edges[:-1]) > 0], return_counts=True)
+                    parts.append(np.stack((seen, times * own, times)))
+            found = pa.RecordBatch.from_arrays([*map(pa.array, np.concatenate(parts, axis=1))], ["code", "n", "times"])
             yield from small_batches(iter([found]), 100_000)
 
-    seen = docs.mapInArrow(rows, "code long, n long")
-    longest = work.save(seen.groupBy("code").agg(F.sum("n").alias("n")), "contexts")
-    least = (longest.agg(F.sum("n")).first()[0] or 0) * LEAST_BYTE_SHARE
-    counts = []
-    for k in range(ORDER + 1):
-        code = F.col("code").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("code")
-        kept = longest.groupBy(code).agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas().sort_values("code")
-        counts.append((kept["code"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)))
-    work.drop("contexts")
-    return ByteTrie(counts)
+    counted = docs.mapInArrow(rows, "code long, n long, times long")
+    return counted.groupBy("code").agg(F.sum("n").alias("n"), F.sum("times").alias("times"))
+
+
+def code_chances(counts: DataFrame, work: Workspace) -> DataFrame:
+    """``code, chance``: log10 probability of the last byte of every code of ``counts`` (``code, n``) after those before it.
+
+    A code holds ``ORDER`` bytes of context and one more byte; codes with ``n`` 0 were
+    not learned and get what the escapes to shorter contexts leave them.
+    """
+
+    def ending(size: int) -> Column:
+        return F.col("code").bitwiseAND(F.lit((1 << 8 * size) - 1))
+
+    levels = [counts.select("code", "n")]
+    for size in range(ORDER, 0, -1):
+        shorter = levels[0].groupBy(ending(size).alias("code")).agg(F.count_if(F.col("n") > 0).alias("n"))
+        levels.insert(0, work.save(shorter, f"codes_{size}"))
+
+    context = F.shiftright("code", 8)
+    scale = F.floor(2 * F.log2("total")).alias("scale")
+    chances = None
+    for size, level in enumerate(levels):
+        total, kinds, once = F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)
+        # Each byte seen once would be new to its context if it were left out.  There are at
+        # most 256 kinds and 128 scales, so the table of escapes stays small.
+        known = level.groupBy(context.alias("context"))
+        known = known.agg(total.alias("total"), kinds.alias("kinds"), once.alias("once")).where("total > 1")
+        left_out = known.selectExpr(
+            "total - 1 as total",
+            "stack(2, kinds - 1, once, 0L, kinds, 0L, total - once) as (kinds, new, old)",
+        )
+        escapes = left_out.groupBy("kinds", scale).agg(((F.sum("new") + 0.5) / (F.sum("new") + F.sum("old") + 1)).alias("escape"))
+        if chances is None:
+            level = level.withColumn("lower", F.lit(1 / 256))
+        else:
+            level = level.withColumn("ending", ending(size)).join(chances.toDF("ending", "lower"), "ending")
+        own = Window.partitionBy(context)
+        taken = F.sum(F.when(F.col("n") > 0, F.col("lower")).otherwise(0.0))
+        level = level.withColumns({"taken": taken.over(own), "total": total.over(own), "kinds": kinds.over(own)})
+        level = level.withColumn("scale", scale).join(F.broadcast(escapes), ["kinds", "scale"], "left")
+        escape = F.coalesce("escape", F.lit(0.5))
+        chance = (
+            F.when(F.col("n") > 0, (1 - escape) * F.col("n") / F.col("total"))
+            .when(F.col("total") > 0, escape * F.col("lower") / F.greatest(1 - F.col("taken"), F.lit(1e-12)))
+            .otherwise(F.col("lower"))
+        )
+        chances = level.select("code", chance.alias("chance"))
+    return chances.select("code", F.log10("chance").alias("chance"))
+
+
+def most_common(chances: DataFrame) -> DataFrame:
+    """The rows of ``chances`` with the highest ``times``, at most ``COMMON_CODES``."""
+    scale = F.floor(8 * F.log2("times"))
+    taken, least = 0, float("inf")
+    for row in sorted(chances.groupBy(scale.alias("scale")).count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > COMMON_CODES:
+            break
+        least = row["scale"]
+    return chances.where(scale >= F.lit(least))
 
 
 def text_scores(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -162,7 +205,7 @@ def text_scores(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     Tokens are the lower-cased words of the whole text and one end.  Both scores are
     log10 probabilities of these tokens: ``base_score`` by the words' smoothed
     frequencies in the rows where ``learn`` holds, ``score`` by the byte model
-    learned from the same rows.  ``n_known`` counts tokens that those rows
+    learned from the same rows, long texts as a whole.  ``n_known`` counts tokens that those rows
     have too and ``train_tokens`` their tokens.  NULL, empty and blank texts are one end.
     Where ``learn`` is NULL the row is not learned from.  Without rows to learn from every
     byte is equally likely.  Repeated rows and rows without an id are scored like any other.
@@ -175,19 +218,22 @@ def text_scores(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     )
     words = work.save(count_words(docs.select("text", "learned")), "words")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    trie = spark.sparkContext.broadcast(learn_trie(docs.where("learned").select("text"), work))
+    codes = work.save(count_codes(docs.select("text", "learned")), "codes")
+    chances = work.save(code_chances(codes, work).join(codes.select("code", "times"), "code"), "chances")
+    held = most_common(chances).toArrow()
+    held = spark.sparkContext.broadcast([held[c].to_numpy() for c in ("code", "chance", "times")])
     base = F.log10((F.col("n") + 0.1) / F.lit(total + 0.1 * (kinds + 1))).alias("base")
     words = words.select("word", (F.col("n") > 0).cast("long").alias("known"), base, "n")
     often = F.col("n") >= total * LEAST_WORD_SHARE
-    common = words.where(often & (F.col("n") > 0) | (F.col("word") == F.lit(END))).drop("n").toPandas()
-    table = spark.sparkContext.broadcast(
-        ([bytes(w) for w in common["word"]], common[["known", "base"]].to_numpy(np.float64))
-    )
+    common = words.where(often & (F.col("n") > 0) | (F.col("word") == F.lit(END))).toArrow()
+    values = np.stack([common[c].to_numpy().astype(np.float64) for c in ("known", "base")], axis=1)
+    table = spark.sparkContext.broadcast((common["word"].to_pylist(), values))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, values = table.value
         number = {w: k for k, w in enumerate(names)}
         values = np.concatenate((values, np.zeros((1, 2))))
+        common = CommonCodes(*held.value)
         for batch in small_batches(batches):
             counts, sums, rest, plain = [], [], [], []
             for raw in texts(batch, "text"):
@@ -198,19 +244,24 @@ def text_scores(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
                 counts.append(len(found))
                 sums.append(values[at].sum(axis=0))
                 rest.append([w for w, k in zip(found, at) if k < 0])
-            sums = [*np.array(sums).reshape(-1, 2).T.copy(), trie.value.scores(plain)]
+            scores, codes = common.scores(plain)
+            sums = [*np.array(sums).reshape(-1, 2).T.copy(), scores]
             columns = [batch.column(k) for k in range(3)] + [pa.array(counts, pa.int64()), *map(pa.array, sums)]
-            columns.append(pa.array(rest, pa.list_(pa.binary())))
-            yield pa.RecordBatch.from_arrays(columns, ["row", "id", "learned", "n_tokens", "known", "base", "score", "rest"])
+            columns += [pa.array(rest, pa.list_(pa.binary())), pa.array(codes, pa.list_(pa.int64()))]
+            names = ["row", "id", "learned", "n_tokens", "known", "base", "score", "words", "codes"]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     kind = dict(docs.dtypes)["id"]
-    shape = f"row long, id {kind}, learned boolean, n_tokens long, known double, base double, score double, rest array<binary>"
+    shape = f"row long, id {kind}, learned boolean, n_tokens long, known double, base double, score double, words array<binary>, codes array<long>"
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "id", "learned", "text").mapInArrow(summed, shape)
     rows = work.save(rows, "rows")
-    rare = rows.select("row", F.explode("rest").alias("word")).join(words.where(~often | (F.col("n") == 0)), "word")
-    parts = ["known", "base"]
-    whole = rows.select("row", *parts).union(rare.select("row", *parts)).groupBy("row").agg(*[F.sum(p).alias(p) for p in parts])
-    return rows.drop(*parts, "rest").join(whole, "row").select(
+    parts = ["known", "base", "score"]
+    rare = rows.select("row", F.explode("words").alias("word")).join(words.where(~often | (F.col("n") == 0)), "word")
+    seldom = rows.select("row", F.explode("codes").alias("code")).join(chances, "code")
+    whole = rows.select("row", *parts).union(rare.select("row", "known", "base", F.lit(0.0)))
+    whole = whole.union(seldom.select("row", F.lit(0.0), F.lit(0.0), "chance"))
+    whole = whole.groupBy("row").agg(*[F.sum(p).alias(p) for p in parts])
+    return rows.drop(*parts, "words", "codes").join(whole, "row").select(
         "id",
         "learned",
         "n_tokens",
