@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from flowlens.llm.text import shingles, texts, word_spans
 
 SIZE = 3
+#: Shorter items say nothing about where a text comes from, unless the caller wants them.
 LEAST_WORDS = 8
 #: Share of the best possible alignment score from which a passage counts as a copy.
 LEAST_SCORE = 0.5
@@ -60,10 +61,11 @@ class Items(NamedTuple):
     seeds: np.ndarray
     seed_item: np.ndarray
     seed_at: np.ndarray
+    sizes: list[int]
 
 
 def prepare(rows: list[tuple[int, str]]) -> Items:
-    """The items with all their runs as seeds."""
+    """The items with all their runs as seeds; an item of one or two words is a seed itself."""
     found = [word_spans(np.frombuffer(text.encode(), np.uint8))[0] for _, text in rows]
     lengths = np.array([len(w) for w in found], np.int64)
     words = np.zeros((len(rows), int(lengths.max(initial=1))), np.uint64)
@@ -74,7 +76,8 @@ def prepare(rows: list[tuple[int, str]]) -> Items:
     item = np.repeat(np.arange(len(rows)), [len(r) for r in runs])
     at = np.concatenate([np.arange(len(r)) for r in runs]) if runs else np.empty(0, np.int64)
     order = np.argsort(flat, kind="stable")
-    return Items(np.array([k for k, _ in rows], np.int64), words, lengths, flat[order], item[order], at[order])
+    sizes = sorted({min(SIZE, len(own)) for own in found if len(own)})
+    return Items(np.array([k for k, _ in rows], np.int64), words, lengths, flat[order], item[order], at[order], sizes)
 
 
 def held_words(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -87,8 +90,9 @@ def held_words(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
 
 def find_items(words: np.ndarray, items: Items) -> list[tuple[int, int, int, float]]:
     """``item, first word, words, score`` of each passage that copies an item."""
-    runs = shingles(words, SIZE) if len(words) >= SIZE else words[:0]
-    low, high = (np.searchsorted(items.seeds, runs, side=side) for side in ("left", "right"))
+    runs = [shingles(words, size) for size in items.sizes if len(words) >= size]
+    place = np.concatenate([np.arange(len(own)) for own in runs]) if runs else np.empty(0, np.int64)
+    low, high = (np.searchsorted(items.seeds, np.concatenate(runs or [words[:0]]), side=side) for side in ("left", "right"))
     hit = np.flatnonzero(high > low)
     if not len(hit):
         return []
@@ -97,7 +101,7 @@ def find_items(words: np.ndarray, items: Items) -> list[tuple[int, int, int, flo
     item = items.seed_item[seed]
     length = items.lengths[item]
     # Hits of one copy fall into the same or the next stretch of an item's length.
-    stretch = (np.repeat(hit, times) - items.seed_at[seed]) // length
+    stretch = (np.repeat(place[hit], times) - items.seed_at[seed]) // length
     found = np.unique(np.stack((item, stretch)), axis=1)
     out: dict[tuple[int, int], tuple[int, int, int, float]] = {}
     for at in range(0, found.shape[1], _ALIGNED_AT_ONCE):
@@ -132,19 +136,19 @@ def contaminated(
     text_column: str = "text",
     item_column: str = "item_id",
     item_text_column: str = "text",
+    least_words: int = LEAST_WORDS,
 ) -> DataFrame:
     """``id, item_id, first_word, words, score`` of every passage of ``docs`` that copies an item.
 
     ``score`` is the alignment score as a share of that of an exact copy; passages
-    from ``LEAST_SCORE`` on are listed.  Items with fewer than ``LEAST_WORDS`` words, NULL texts
-    and items or rows without an id are not searched for or in: so short a text says
-    nothing.  Repeated items and rows are each reported.  Without items or documents the
+    from ``LEAST_SCORE`` on are listed.  Items with fewer than ``least_words`` words (1 or more), NULL texts
+    and items or rows without an id are not searched for or in.  Repeated items and rows are each reported.  Without items or documents the
     result is empty.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     queries = benchmark.select(F.col(item_column).cast("long").alias("id"), F.col(item_text_column).alias("text"))
-    queries = queries.where(f"id is not null and size(split(trim(text), '[ \\\\t-\\\\r]+')) >= {LEAST_WORDS}")
+    queries = queries.where(f"id is not null and size(split(trim(text), '[ \\\\t-\\\\r]+')) >= {least_words}")
     passes = -(-queries.count() // ITEMS_A_PASS)
     shape = "id long, item_id long, first_word long, words long, score double"
     found = spark.createDataFrame([], shape)

@@ -4,7 +4,10 @@ Word and word-pair features of a paragraph feed a logistic regression over
 licence families and one class for everything else.  It is trained on varied
 copies of the families' usual notices and on paragraphs of the documents
 themselves.  A prediction stands only if the paragraph also holds most of the
-word pairs of one of the family's notices.
+word pairs of one of the family's notices.  Lines that hold too little alone are judged
+together with the lines next to them, as notices are often wrapped.  What reads like a licence
+but like none of the families is reported as unknown; how sure the classifier must be
+of that is measured on paragraphs it was not trained on.
 """
 
 from __future__ import annotations
@@ -53,12 +56,19 @@ NOTICES = {
     "reserved": ["All rights reserved."],
 }
 FAMILIES = [*NOTICES, "none"]
+UNKNOWN = "unknown"
 WIDTH = 1 << 12
 VARIANTS = 60
 #: Paragraphs of the documents that training reads as examples of no licence.
 OTHER_PARAGRAPHS = 3_000
+#: Characters that training reads of each of them.
+OTHER_LENGTH = 1_000
 LEAST_PROBABILITY = 0.5
 LEAST_SHARED = 0.6
+#: Share of ordinary paragraphs that may pass for an unknown licence.
+MISTAKEN = 0.001
+#: Different word pairs of known notices that an unknown licence must hold.
+LEAST_KNOWN_PAIRS = 4
 
 
 def _hashes(raw: bytes) -> np.ndarray:
@@ -72,6 +82,9 @@ def _pairs(words: np.ndarray) -> np.ndarray:
 _KNOWN = {name: [np.unique(_pairs(_hashes(t.encode()))) for t in notices] for name, notices in NOTICES.items()}
 
 
+_ALL_KNOWN = np.unique(np.concatenate([pairs for notices in _KNOWN.values() for pairs in notices]))
+
+
 def shared_pairs(words: np.ndarray, family: str) -> float:
     """The largest share of a notice's word pairs that stand in a paragraph."""
     own = _pairs(words)
@@ -115,23 +128,55 @@ def train(paragraphs: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return weights.astype(np.float64), offsets.astype(np.float64)
 
 
+def probabilities(words: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The probability of each of ``FAMILIES`` for a paragraph."""
+    z = weights[_columns(words)].sum(axis=0) + offsets
+    p = np.exp(z - z.max())
+    return p / p.sum()
+
+
+def train_and_calibrate(paragraphs: list[str]) -> tuple[np.ndarray, np.ndarray, float]:
+    """Weights and offsets of :func:`train`, and the probability from which a text is a licence.
+
+    Every fifth paragraph is kept from training; at most ``MISTAKEN`` of these reach the limit.
+    """
+    weights, offsets = train([p for k, p in enumerate(paragraphs) if k % 5])
+    held_out = [w for w in (_hashes(p.encode()) for p in paragraphs[::5]) if len(w)]
+    held_out = [w for w in held_out if max(shared_pairs(w, name) for name in NOTICES) < LEAST_SHARED]
+    reached = [1 - probabilities(w, weights, offsets)[-1] for w in held_out]
+    return weights, offsets, max(LEAST_PROBABILITY, float(np.quantile(reached, 1 - MISTAKEN)) if reached else 0.0)
+
+
+def judge(words: np.ndarray, weights: np.ndarray, offsets: np.ndarray, limit: float) -> tuple[str, float, float] | None:
+    """``family, probability, shared`` of a paragraph, or None if it is no licence notice."""
+    p = probabilities(words, weights, offsets)
+    best = int(p[:-1].argmax())
+    shared = shared_pairs(words, FAMILIES[best])
+    if p[best] >= LEAST_PROBABILITY and shared >= LEAST_SHARED:
+        return FAMILIES[best], float(p[best]), shared
+    if 1 - p[-1] > limit and np.isin(_ALL_KNOWN, _pairs(words)).sum() >= LEAST_KNOWN_PAIRS:
+        return UNKNOWN, float(1 - p[-1]), shared
+    return None
+
+
 def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id, paragraph, start, end, family, probability, shared`` of every licence notice in ``docs``.
 
-    Paragraphs are the lines of the whole text, numbered from 0; ``start`` and ``end``
-    are byte positions of their words.  ``family`` is one of ``NOTICES``; unknown licences and other
-    text are not listed.  ``probability`` is the classifier's and ``shared`` the share of
-    a known notice's word pairs that the paragraph has.  NULL, empty and blank texts
+    ``paragraph`` is the line of the whole text, from 0, where the notice starts; a notice is one line
+    or several that follow each other.  ``start`` and ``end`` are byte positions of its
+    words.  ``family`` is one of ``NOTICES`` or ``UNKNOWN``; other text is not listed.
+    ``probability`` is the classifier's, for unknown ones that of any licence, and ``shared``
+    the share of the likeliest family's notice that stands there, in word pairs.  NULL, empty and blank texts
     hold no notice.  Repeated rows are each reported, rows without an id with a NULL one.
     """
     own = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    few = own.where("text is not null").orderBy(F.xxhash64("id"), "id").limit(OTHER_PARAGRAPHS)
-    lines = few.select("id", F.expr("get(filter(split(text, '\\n'), x -> trim(x) <> ''), 0)").alias("line"))
-    sample = [r.line for r in lines.where("line is not null").orderBy("id", "line").collect()]
-    model = docs.sparkSession.sparkContext.broadcast(train(sample))
+    line = F.expr(f"left(get(filter(split(text, '\\n'), x -> trim(x) <> ''), 0), {OTHER_LENGTH})")
+    lines = own.select("id", line.alias("line")).where("line is not null")
+    sample = [r.line for r in lines.orderBy(F.xxhash64("id"), "id", "line").limit(OTHER_PARAGRAPHS).collect()]
+    model = docs.sparkSession.sparkContext.broadcast(train_and_calibrate(sample))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, offsets = model.value
+        weights = model.value[0]
         for batch in batches:
             out = []
             for doc, raw in zip(batch.column(0).to_pylist(), texts(batch, "text")):
@@ -148,18 +193,21 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     pairs[line[1:] != line[:-1]] = 0
                     total[:-1] += pairs
                 peak = np.maximum.reduceat((total[:, :-1] - total[:, -1:]).max(axis=1), first)
-                for k in np.flatnonzero(peak > 0):
+                alone = {}
+                for k in np.flatnonzero(peak > 0).tolist():
                     own = words[first[k] : last[k]]
-                    z = weights[_columns(own)].sum(axis=0) + offsets
-                    p = np.exp(z - z.max())
-                    p /= p.sum()
-                    best = int(p.argmax())
-                    if best == len(NOTICES) or p[best] < LEAST_PROBABILITY:
-                        continue
-                    shared = shared_pairs(own, FAMILIES[best])
-                    if shared >= LEAST_SHARED:
-                        place = int(line[first[k]]), int(starts[first[k]]), int(ends[last[k] - 1])
-                        out.append((doc, *place, FAMILIES[best], float(p[best]), shared))
+                    if 1 - probabilities(own, *model.value[:2])[-1] >= LEAST_PROBABILITY:
+                        alone[k] = judge(own, *model.value)
+                found = [(k, k, x) for k, x in alone.items() if x and x[0] != UNKNOWN]
+                # The other lines that look like licences are judged with their neighbours; any other line parts them.
+                others = np.array([k for k, x in alone.items() if not x or x[0] == UNKNOWN], np.int64)
+                for run in np.split(others, np.flatnonzero(np.diff(line[first[others]]) > 1) + 1):
+                    if len(run):
+                        low, high = int(run[0]), int(run[-1])
+                        whole = judge(words[first[low] : last[high]], *model.value) if high > low else alone[low]
+                        found += [(low, high, whole)] if whole else [(k, k, alone[k]) for k in run.tolist() if alone[k]]
+                for low, high, notice in sorted(found):
+                    out.append((doc, int(line[first[low]]), int(starts[first[low]]), int(ends[last[high] - 1]), *notice))
             kinds = [pa.int64()] * 4 + [pa.string(), pa.float64(), pa.float64()]
             columns = zip(*out) if out else [[]] * 7
             names = ["id", "paragraph", "start", "end", "family", "probability", "shared"]
