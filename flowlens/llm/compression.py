@@ -220,6 +220,7 @@ def text_scores(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     codes = work.save(count_codes(docs.select("text", "learned")), "codes")
     chances = work.save(code_chances(codes, work).join(codes.select("code", "times"), "code"), "chances")
+    work.drop("codes", *[f"codes_{size}" for size in range(1, ORDER + 1)])
     held = most_common(chances).toArrow()
     held = spark.sparkContext.broadcast([held[c].to_numpy() for c in ("code", "chance", "times")])
     base = F.log10((F.col("n") + 0.1) / F.lit(total + 0.1 * (kinds + 1))).alias("base")
