@@ -105,3 +105,9 @@ def require_columns(df: DataFrame, names: Sequence[str]) -> None:
 def features_array(names: Sequence[str]) -> Column:
     """Pack ``names`` into one ``array<double>`` in the given order."""
     return F.array(*[col(n).cast("double") for n in names])
+
+
+def micros(name: str) -> Column:
+    """A timestamp column as microseconds since 1970, the same in every time zone setting."""
+    since = col(name).cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (since.cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("long")

@@ -48,6 +48,19 @@ def threshold_expr(thresholds: dict[str, float], default: float) -> F.Column:
     return expr
 
 
+def flagged_flows(
+    scores: DataFrame, thresholds: dict[str, float] | None = None, default: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """``flow_id, detectors``: flows that any detector's current score flags, with the detectors that do.
+
+    A NULL or NaN score flags nothing.
+    """
+    th = threshold_expr(thresholds if thresholds is not None else DETECTOR_THRESHOLDS, default)
+    # Both groupings use the same partitions, so scores are shuffled once.
+    current = latest_scores(scores.repartition(FLOW_ID)).where((F.col("score") > th) & ~F.isnan("score"))
+    return current.groupBy(FLOW_ID).agg(F.sort_array(F.collect_set("detector")).alias("detectors"))
+
+
 def labelled_pairs(
     scores: DataFrame,
     flows: DataFrame,

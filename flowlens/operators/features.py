@@ -41,6 +41,18 @@ def assemble_features(
     )
 
 
+def merge_equal_rows(df: DataFrame, id_col: str = FLOW_ID, y: str = "y", vec: str = "features") -> DataFrame:
+    """One row for all rows with equal features: smallest id, ``y``, ``rows`` and ``mixed``.
+
+    ``mixed`` holds the features of a group whose rows disagree on ``y``, and is NULL for all
+    others, so a saved result stays small.  0.0 and -0.0 are equal.
+    """
+    groups = df.groupBy(vec).agg(
+        F.min(id_col).alias(id_col), F.max(y).alias(y), F.count("*").alias("rows"), (F.min(y) != F.max(y)).alias("_differ")
+    )
+    return groups.select(id_col, y, "rows", F.when(F.col("_differ"), F.col(vec)).alias("mixed"))
+
+
 def fit_scaler(df: DataFrame, width: int, vec: str = "features") -> tuple[list[float], list[float]]:
     """Mean and population std of each vector position (std 0 becomes scale 1)."""
     aggs = []

@@ -246,3 +246,19 @@ def per_attack_metrics(scored: DataFrame, group: str, label: str = "label") -> D
     return scored_labels.withColumn(
         "recall_rank", F.row_number().over(easiest).cast("int")
     )
+
+
+def per_class_report(named: DataFrame, truth: str = "class", predicted: str = "predicted") -> DataFrame:
+    """``class, precision, recall, f1, rows`` of every class that is true or predicted anywhere.
+
+    Undefined ratios are 0.  Rows are counted per pair of classes first.
+    """
+    pairs = named.groupBy(F.col(truth).alias("t"), F.col(predicted).alias("p")).agg(F.count("*").alias("n"))
+    sides = pairs.selectExpr("""inline(array(
+        struct(t as class, n as rows, 0L as named, 0L as right),
+        struct(p as class, 0L as rows, n as named, if(t = p, n, 0L) as right)))""")
+    sums = sides.groupBy("class").agg(*[F.sum(c).alias(c) for c in ("rows", "named", "right")])
+    precision, recall = ratio(F.col("right"), F.col("named")), ratio(F.col("right"), F.col("rows"))
+    rated = sums.select("class", precision.alias("precision"), recall.alias("recall"), "rows")
+    f1 = ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
+    return rated.select("class", "precision", "recall", f1.alias("f1"), "rows")

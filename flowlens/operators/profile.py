@@ -549,6 +549,11 @@ def attack_share_by(
     )
 
 
+def label_letters(label: str = LABEL) -> Column:
+    """Letters and digits of a label in lower case: equal for all spellings of one class."""
+    return F.lower(F.regexp_replace(col(label), r"[^\p{L}\p{N}]", ""))
+
+
 def canonical_labels(df: DataFrame, label: str = LABEL) -> DataFrame:
     """``label, canonical, rows``: one class name for all spellings of each label.
 
@@ -559,7 +564,7 @@ def canonical_labels(df: DataFrame, label: str = LABEL) -> DataFrame:
     first, so the window covers one row per label.
     """
     counts = distinct_labels(df.where(col(label).isNotNull()), label)
-    letters = F.lower(F.regexp_replace("label", r"[^\p{L}\p{N}]", ""))
+    letters = label_letters()
     spelling = F.struct(letters, F.when(letters == "", F.col("label")))
     best = F.struct(F.contains("label", F.lit("\ufffd")).alias("broken"), (-F.col("rows")).alias("fewer"), "label")
     named = counts.withColumn("spelling", spelling).withColumn("best", F.min(best).over(Window.partitionBy("spelling")))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators.clean import clean_flows as clean_recipe
+from flowlens.plans.common import capture_files
 from flowlens.session import run_dir
 from flowlens.sources import captures as K
 from flowlens.sources.sinks import csv_sink, parquet_sink
@@ -127,6 +128,31 @@ WHERE flow_bytes_s IS NOT NULL AND coalesce({" AND ".join(
     f"{c} >= 0" for c, t in _RAW_KEPT if t != "string" and "iat" not in c)}, false)
 """
 
+_EXPECTED = ", ".join(f"'{c}'" for c, _ in K.FLOW_COLUMNS)
+
+# What became of every line of each capture file, and listed files that never came.
+CAPTURE_FILE_AUDIT_SQL = f"""
+WITH firsts AS (SELECT file_path, arg_min(line, line_no) AS header, count(*) AS lines FROM capture_lines GROUP BY file_path),
+fields AS (SELECT *, list_transform(string_split(header, ','), lambda x: trim(x)) AS h FROM firsts),
+named AS (SELECT *, list_transform(
+    list_transform(h, lambda x, i: CASE WHEN len(list_filter(h[1:i-1], lambda y: y = x)) = 0
+      THEN x ELSE x || '.' || len(list_filter(h[1:i-1], lambda y: y = x)) END), lambda z: {_sql_name("z")}) AS n FROM fields),
+aside AS (SELECT file_path, count(*) AS set_aside FROM capture_lines JOIN fields USING (file_path)
+          WHERE len(string_split(line, ',')) <> len(h) GROUP BY file_path),
+parsed AS (SELECT file_path, count(*) AS flows FROM ({CAPTURE_INGEST_SQL}) JOIN capture_lines USING (line_id) GROUP BY file_path),
+clean AS (SELECT file_path, count(*) AS clean_flows FROM ({RAW_TO_CLEANED_SQL}) JOIN capture_lines USING (line_id) GROUP BY file_path),
+files AS (SELECT *, regexp_extract(file_path, '[^/]*$') AS file_name FROM named
+          LEFT JOIN aside USING (file_path) LEFT JOIN parsed USING (file_path) LEFT JOIN clean USING (file_path))
+SELECT file_path, file_name, file_name IN (SELECT file_name FROM capture_files WHERE file_name IS NOT NULL) AS listed, lines,
+       lines - 1 - coalesce(set_aside, 0) - coalesce(flows, 0) AS repeated_headers, coalesce(set_aside, 0) AS set_aside,
+       coalesce(flows, 0) AS flows, coalesce(clean_flows, 0) AS clean_flows,
+       list_sort(list_filter([{_EXPECTED}], lambda c: NOT list_contains(n, c))) AS missing_columns
+FROM files
+UNION ALL
+SELECT DISTINCT NULL, file_name, true, 0, 0, 0, 0, 0, NULL FROM capture_files
+WHERE file_name IS NOT NULL AND file_name NOT IN (SELECT file_name FROM files)
+"""
+
 
 def capture_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CAPTURE_LINES)
@@ -158,6 +184,13 @@ def _is_iat(name: str) -> bool:
     return "iat" in name
 
 
+def clean_parsed(flows: DataFrame) -> DataFrame:
+    """The cleaning recipe for parsed capture lines."""
+    drop = ["bwd_psh_flags", "bwd_urg_flags"]
+    drop += [c for c in flows.columns if "bulk" in c] + ["fwd_header_length_1"]
+    return clean_recipe(flows, drop=drop, id_cols=("line_id",), exempt=_is_iat)
+
+
 def raw_to_cleaned(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Raw capture files to the saved, cleaned flow table.
 
@@ -172,9 +205,7 @@ def raw_to_cleaned(spark: SparkSession, root: str, out_dir: str | None = None) -
     parquet_sink(flows.observe(loaded, F.count(F.lit(1)).alias("rows")), f"{target}/loaded")
     parquet_sink(rejects, f"{target}/rejects")
     typed = parquet_scan(spark, f"{target}/loaded")
-    drop = ["bwd_psh_flags", "bwd_urg_flags"]
-    drop += [c for c in typed.columns if "bulk" in c] + ["fwd_header_length_1"]
-    cleaned = clean_recipe(typed, drop=drop, id_cols=("line_id",), exempt=_is_iat)
+    cleaned = clean_parsed(typed)
     shape = Observation("cleaned_shape")
     parquet_sink(cleaned.observe(shape, F.count(F.lit(1)).alias("rows")), f"{target}/parquet")
     saved = parquet_scan(spark, f"{target}/parquet")
@@ -182,3 +213,21 @@ def raw_to_cleaned(spark: SparkSession, root: str, out_dir: str | None = None) -
     log.info("loaded: %s rows, %s columns", loaded.get["rows"], len(typed.columns))
     log.info("cleaned: %s rows, %s columns", shape.get["rows"], len(saved.columns))
     return saved
+
+
+def capture_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Account for every line of each capture file, and for listed files that never came.
+
+    Per file: whether it is listed, its lines, repeated headers, lines set aside for their field
+    count, flows, flows that cleaning keeps, and the expected columns that its header lacks.
+    """
+    lines = capture_lines(spark, root)
+    flows, _ = K.parse_capture_lines(lines, keep=("file_path",))
+    clean = clean_parsed(flows).groupBy("file_path").agg(F.count("*").alias("clean_flows"))
+    files = K.line_outcomes(lines).join(clean, "file_path", "left").withColumn("file_name", K.base_name(F.col("file_path")))
+    listed = capture_files(spark, root).where("file_name is not null").select("file_name", F.lit(True).alias("listed")).distinct()
+    counts = ["lines", "repeated_headers", "set_aside", "flows", "clean_flows"]
+    return files.join(listed, "file_name", "full").select(
+        "file_path", "file_name", F.coalesce("listed", F.lit(False)).alias("listed"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], "missing_columns",
+    )

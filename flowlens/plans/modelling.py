@@ -21,7 +21,10 @@ from flowlens.operators import features as X
 from flowlens.operators import sampling as S
 from flowlens.plans.cleaning import CLEANED_FEATURES, CLEANED_FLOWS_SQL
 from flowlens.plans.common import cleaned_flows, raw_flows
-from flowlens.sources.sinks import materialize
+from flowlens.session import run_dir
+from flowlens.sources.captures import bounded_broadcast
+from flowlens.sources.sinks import materialize, parquet_sink
+from flowlens.sources.tables import parquet_scan
 
 log = logging.getLogger(__name__)
 
@@ -64,8 +67,18 @@ UNION ALL SELECT 'test', CAST(sum(n_c - train) AS BIGINT), 42,
                  sum((n_c - train) * y) * 1.0 / sum(n_c - train) FROM s
 """
 
+# Model rows merged by equal features, without those that contradict each other.
+DISTINCT_MODEL_ROWS_SQL = f"""
+SELECT min(flow_id) AS flow_id, CAST(max(label <> 'BENIGN') AS INTEGER) AS y, count(*) AS rows
+FROM ({CLEANED_FLOWS_SQL}) WHERE label IS NOT NULL AND {_COMPLETE}
+GROUP BY {", ".join(f"{c} + 0" for c in CLEANED_FEATURES)}
+HAVING min(label <> 'BENIGN') = max(label <> 'BENIGN')
+"""
+
 BENIGN_CAP = 200_000
 SAMPLE_CAP = 2_000
+# Feature rows of this number, about 40 MB, may be sent to every executor.
+MAX_BROADCAST_GROUPS = 100_000
 
 
 def feature_names(spark: SparkSession, root: str) -> list[str]:
@@ -78,6 +91,21 @@ def feature_vectors(spark: SparkSession, root: str, names: Sequence[str] | None
     return X.assemble_features(cleaned, names or numeric_columns(cleaned))
 
 
+def distinct_model_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Model rows merged by equal features, so that no flow can sit in both train and test rows.
+
+    Rows with equal features but both targets are left out and saved as ``contradictory``
+    below ``out_dir``.
+    """
+    target = out_dir or run_dir(spark, "distinct_model_rows")
+    vectors = feature_vectors(spark, root)
+    parquet_sink(X.merge_equal_rows(vectors), f"{target}/groups")
+    groups = parquet_scan(spark, f"{target}/groups")
+    mixed = groups.where("mixed is not null").select(F.col("mixed").alias("features"))
+    parquet_sink(vectors.join(bounded_broadcast(mixed, MAX_BROADCAST_GROUPS), "features", "left_semi"), f"{target}/contradictory")
+    return groups.where("mixed is null").drop("mixed")
+
+
 def rebalanced(
     spark: SparkSession, root: str, cap: int = BENIGN_CAP, seed: int = 42, names: Sequence[str] | None = None
 ) -> DataFrame:

@@ -198,11 +198,12 @@ def parse_capture_lines(
     columns: Sequence[tuple[str, str]] = FLOW_COLUMNS,
     suffix: str = CAPTURE_SUFFIX,
     max_broadcast_headers: int = MAX_BROADCAST_HEADERS,
+    keep: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Parse capture lines into (flows, rejects).
 
-    ``flows`` has ``line_id``, ``meta_source`` and ``columns``, one row per
-    data line.  A data line is any line after a file's first line whose
+    ``flows`` has ``line_id``, ``meta_source``, the ``keep`` columns of the lines
+    and ``columns``, one row per data line.  A data line is any line after a file's first line whose
     trimmed fields differ from the header's; a data line whose field count
     differs from its header's goes to ``rejects`` with its field counts.
 
@@ -213,13 +214,14 @@ def parse_capture_lines(
     names = [c for c, _ in columns]
     headers = column_index(file_headers(lines), names)
     header_side = bounded_broadcast(headers, max_broadcast_headers)
-    return parse_with_headers(lines.join(header_side, "file_path"), columns, suffix)
+    return parse_with_headers(lines.join(header_side, "file_path"), columns, suffix, keep)
 
 
 def parse_with_headers(
     joined: DataFrame,
     columns: Sequence[tuple[str, str]] = FLOW_COLUMNS,
     suffix: str = CAPTURE_SUFFIX,
+    keep: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Parse lines that already carry their file's header layout.
 
@@ -240,10 +242,12 @@ def parse_with_headers(
     staged = data.filter(good).select(
         "line_id",
         capture_name(F.col("file_path"), suffix).alias("meta_source"),
+        *keep,
         cells.alias("_cells"),
     ).select(
         "line_id",
         "meta_source",
+        *keep,
         "_cells",
         F.transform("_cells", parse_double).alias("_doubles"),
         F.transform("_cells", lambda c: c.try_cast("bigint")).alias("_longs"),
@@ -257,7 +261,7 @@ def parse_with_headers(
         else:
             value = F.coalesce(F.col("_longs")[i], integral(F.col("_doubles")[i]))
         out.append(value.cast(typ).alias(name))
-    flows = staged.select("line_id", "meta_source", *out)
+    flows = staged.select("line_id", "meta_source", *keep, *out)
     rejects = data.filter(~good).select(
         "line_id",
         "file_path",
@@ -317,3 +321,30 @@ def source_tags(
         capture_name(F.col("file_path"), suffix).alias("meta_source"),
         F.col("data_lines").cast("long"),
     )
+
+
+def line_outcomes(
+    lines: DataFrame,
+    columns: Sequence[tuple[str, str]] = FLOW_COLUMNS,
+    max_broadcast_headers: int = MAX_BROADCAST_HEADERS,
+) -> DataFrame:
+    """Per file, what :func:`parse_capture_lines` makes of its lines, and the columns its header lacks.
+
+    ``lines`` is 1 (the header) + ``repeated_headers`` + ``set_aside`` + ``flows``.
+    """
+    names = [c for c, _ in columns]
+    headers = column_index(file_headers(lines), names)
+    columns_array = F.array(*[F.lit(n) for n in names])
+    lacking = F.transform(F.arrays_zip(columns_array.alias("name"), F.col("field_index").alias("at")), lambda c: F.when(c["at"].isNull(), c["name"]))
+    headers = headers.withColumn("missing_columns", F.array_sort(F.array_compact(lacking)))
+    fields = trimmed_fields(F.col("line"))
+    is_data = (F.col("line_no") != F.col("header_line_no")) & (fields != F.col("header_trimmed"))
+    fits = F.size(fields) == F.col("width")
+    side = bounded_broadcast(headers.drop("field_index", "missing_columns"), max_broadcast_headers)
+    counts = lines.join(side, "file_path").groupBy("file_path").agg(
+        F.count("*").alias("lines"), F.count_if(is_data & ~fits).alias("set_aside"), F.count_if(is_data & fits).alias("flows")
+    )
+    repeated = F.col("lines") - 1 - F.col("set_aside") - F.col("flows")
+    return counts.join(headers.select("file_path", "missing_columns"), "file_path").select(
+        "file_path", "lines", repeated.alias("repeated_headers"), "set_aside", "flows", "missing_columns"
+    )

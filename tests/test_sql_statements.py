@@ -8,10 +8,11 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
-from flowlens.plans import cleaning, detectors, exploration, ingest, modelling, models, profiling
+from flowlens.plans import cleaning, detectors, exploration, ingest, modelling, models, profiling, triage
 
 TABLES = ["flow_records", "capture_lines", "detector_scores", "capture_files", "forest_nodes"]
 
@@ -45,6 +46,7 @@ JOBS = [
     (ingest.raw_to_cleaned, ingest.RAW_TO_CLEANED_SQL),
     (modelling.class_weights, modelling.CLASS_WEIGHTS_SQL),
     (modelling.stage_shapes, modelling.STAGE_SHAPES_SQL),
+    (modelling.distinct_model_rows, modelling.DISTINCT_MODEL_ROWS_SQL),
     (models.iforest_score, models.IFOREST_SCORE_SQL),
     (detectors.confusion_matrix, detectors.CONFUSION_MATRIX_SQL),
     (detectors.detector_prf, detectors.DETECTOR_PRF_SQL),
@@ -61,6 +63,10 @@ JOBS = [
     (exploration.canonical_labels, exploration.CANONICAL_LABELS_SQL),
     (exploration.late_arrivals, exploration.LATE_ARRIVALS_SQL),
     (exploration.exploration_report, exploration.EXPLORATION_REPORT_SQL),
+    (triage.alert_incidents, triage.ALERT_INCIDENTS_SQL),
+    (triage.technique_coverage, triage.TECHNIQUE_COVERAGE_SQL),
+    (triage.host_context_features, triage.HOST_CONTEXT_FEATURES_SQL),
+    (ingest.capture_file_audit, ingest.CAPTURE_FILE_AUDIT_SQL),
 ]
 
 
@@ -82,6 +88,8 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, np.ndarray | list):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float):
