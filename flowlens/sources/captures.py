@@ -15,7 +15,6 @@ splits when one file holds a large share of the lines.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -226,8 +225,7 @@ def parse_with_headers(
     """Parse lines that already carry their file's header layout.
 
     ``joined`` has ``line_id, file_path, line_no, line`` and the layout columns
-    ``header_line_no, header_trimmed, width, field_index`` (see
-    :func:`column_index` and :func:`header_layout`).
+    ``header_line_no, header_trimmed, width, field_index`` (see :func:`column_index`).
     """
     joined = joined.withColumn("_fields", trimmed_fields(F.col("line")))
     data = joined.filter(F.col("line_no") != F.col("header_line_no")).filter(
@@ -273,24 +271,6 @@ def parse_with_headers(
     return flows, rejects
 
 
-def header_layout(header_line: str, columns: Sequence[str]) -> tuple[list[str], int, list]:
-    """The layout of one header line, computed in Python once per file:
-    trimmed fields, width and the 1-based index of each output column.
-
-    Same rules as :func:`header_fields` and :func:`normalize_name`.
-    """
-    trimmed = [f.strip() for f in header_line.split(",")]
-    seen: dict[str, int] = {}
-    position = {}
-    for i, name in enumerate(trimmed):
-        k = seen.get(name, 0)
-        seen[name] = k + 1
-        deduped = name if k == 0 else f"{name}.{k}"
-        norm = re.sub(r"^_+|_+$", "", re.sub(r"[^a-z0-9]+", "_", deduped.lower()))
-        position.setdefault(norm, i + 1)
-    return trimmed, len(trimmed), [position.get(c) for c in columns]
-
-
 def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
     """``small`` marked for broadcast if it has at most ``max_rows`` rows.
 

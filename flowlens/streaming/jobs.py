@@ -9,7 +9,8 @@ across stops and restarts:
 * the running counts keep one state row per (capture, label) in the state
   store and merge each micro-batch's updated rows into a versioned table, so
   replaying a batch rewrites the same version;
-* capture-line parsing keeps each file's header as per-file state.
+* capture-line parsing keeps each file's header in a small table and writes each
+  micro-batch to a partition of its own, which a replay replaces.
 
 ``trigger(availableNow=True)`` processes what has landed and stops, which is
 how a scheduled job drains a landing folder; the same queries run
@@ -19,12 +20,10 @@ continuously with a processing-time trigger.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flowlens.functions.columns import LABEL
 from flowlens.operators.clean import clean_flows
@@ -165,79 +164,55 @@ def stream_label_counts(spark: SparkSession, root: str, out_dir: str | None = No
     return table.select("meta_source", LABEL, "rows")
 
 
-# A field index beyond any line: the column is absent from the file.
-ABSENT_FIELD = 2**31 - 1
-
-_LAYOUT_SCHEMA = (
-    "line_id long, file_path string, line_no long, line string, header_line_no long, "
-    "header_trimmed array<string>, width long, field_index array<int>"
-)
+def _parse_into(target: str):
+    """A foreachBatch function that parses capture lines into tables below ``target``.
 
+    The header of each new file is kept in a small table, which later batches join their lines
+    with, so the lines of one file stay spread over tasks.  Each batch has a partition of its
+    own in every table; a batch that runs again replaces it.
+    """
 
-def _attach_headers(columns: Sequence[str]):
-    def attach(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if not b.empty]
-        if not parts:
+    def save(table: DataFrame, name: str, batch_id: int) -> None:
+        writer = table.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{target}/{name}")
+
+    def parse(lines: DataFrame, batch_id: int) -> None:
+        saved = read_saved(lines.sparkSession, f"{target}/headers")
+        new = lines
+        if saved is not None:
+            known = saved.where(F.col("batch") < batch_id).select("file_path")
+            new = lines.join(K.bounded_broadcast(known, K.MAX_BROADCAST_HEADERS), "file_path", "left_anti")
+        layout = K.column_index(K.file_headers(new), [c for c, _ in K.FLOW_COLUMNS])
+        save(layout, "headers", batch_id)
+        headers = read_saved(lines.sparkSession, f"{target}/headers")
+        if headers is None:  # an empty batch before any file
             return
-        lines = pd.concat(parts).sort_values("line_no")
-        if state.exists:
-            header_line, header_no = state.get
-        else:
-            first = lines.iloc[0]
-            header_line, header_no = str(first["line"]), int(first["line_no"])
-            state.update((header_line, header_no))
-        trimmed, width, index = K.header_layout(header_line, columns)
-        # Absent columns point past the end of every line, which parses as NULL.
-        index = [ABSENT_FIELD if i is None else i for i in index]
-        n = len(lines)
-        yield pd.DataFrame(
-            {
-                "line_id": lines["line_id"].to_numpy(),
-                "file_path": lines["file_path"].to_numpy(),
-                "line_no": lines["line_no"].to_numpy(),
-                "line": lines["line"].to_numpy(),
-                "header_line_no": [header_no] * n,
-                "header_trimmed": [trimmed] * n,
-                "width": [width] * n,
-                "field_index": [index] * n,
-            }
-        )
+        headers = K.bounded_broadcast(headers.where(F.col("batch") <= batch_id).drop("batch"), K.MAX_BROADCAST_HEADERS)
+        flows, rejects = K.parse_with_headers(lines.join(headers, "file_path"))
+        save(flows, "flows", batch_id)
+        save(rejects, "rejects", batch_id)
 
-    return attach
+    return parse
 
 
 def stream_capture_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Parse capture lines arriving as a stream into the typed flow table.
 
-    A file's first line (its header) is kept as state for the file, so lines
-    of later micro-batches are parsed with it.  The parsed rows go to an
-    exactly-once file sink; lines with a wrong field count to a second one.
+    A file's header arrives before its data and is kept, so lines of later micro-batches are
+    parsed with it, also after a restart with the same ``out_dir``.  Lines with a wrong field
+    count go to the table ``rejects`` beside the flows.
     """
     target = out_dir or run_dir(spark, "stream_capture_ingest")
-    columns = [c for c, _ in K.FLOW_COLUMNS]
-    lines = stream_table(spark, root, CAPTURE_LINES)
-    with_layout = lines.groupBy("file_path").applyInPandasWithState(
-        _attach_headers(columns),
-        outputStructType=_LAYOUT_SCHEMA,
-        stateStructType="header_line string, header_line_no long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    flows, rejects = K.parse_with_headers(with_layout)
-    good = (
-        flows.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{target}/checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{target}/flows")
-    )
-    drain(good)
-    bad = (
-        rejects.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{target}/checkpoint-rejects")
+    query = (
+        stream_table(spark, root, CAPTURE_LINES)
+        .writeStream.option("checkpointLocation", f"{target}/checkpoint")
+        .foreachBatch(_parse_into(target))
         .trigger(availableNow=True)
-        .start(f"{target}/rejects")
+        .start()
     )
-    drain(bad)
-    return spark.read.parquet(f"{target}/flows")
+    drain(query)
+    flows = read_saved(spark, f"{target}/flows")
+    if flows is None:  # no data line has arrived yet
+        columns = ", ".join(f"{name} {kind}" for name, kind in K.FLOW_COLUMNS)
+        return spark.createDataFrame([], f"line_id long, meta_source string, {columns}")
+    return flows.drop("batch")
