@@ -197,6 +197,27 @@ def test_logistic_objective_matches_newton(spark):
     assert (got - best) / best < 1e-6
 
 
+def test_logistic_fit_needs_few_passes_for_correlated_features(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(600, 4))
+    x = np.hstack([base, base @ rng.normal(size=(4, 12)) + 0.01 * rng.normal(size=(600, 12))]) * np.logspace(0, 2, 16)
+    y = (base[:, 0] - base[:, 1] + 0.1 * rng.normal(size=600) > 0.5).astype(int)
+    df = spark.createDataFrame([(list(map(float, a)), int(b)) for a, b in zip(x, y)], "scaled array<double>, y int")
+    context = spark.sparkContext
+    context.setJobGroup("fit", "logistic fit")
+    try:
+        fit_logistic(df)
+        assert len(context.statusTracker().getJobIdsForGroup("fit")) < 60
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_logistic_fit_of_one_class(spark):
+    for y, intercept in ((0, -np.inf), (1, np.inf)):
+        model = fit_logistic(spark.createDataFrame([([1.0, 2.0], y), ([3.0, 1.0], y)], "scaled array<double>, y int"))
+        assert (model.intercept, model.coefficients) == (intercept, [0.0, 0.0])
+
+
 def _per_attack_brute(pdf: pd.DataFrame) -> dict:
     out = {}
     for g, rows in pdf.groupby("model"):
