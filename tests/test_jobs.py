@@ -47,6 +47,38 @@ def test_knn_handles_many_equal_points(spark):
         assert g.sort_values("rank").neighbor_id.tolist() == want[fid][0].tolist()
 
 
+def test_exact_knn_visits_few_cells(spark, small):
+    points = neighbours.model_points(spark, small).toPandas()
+    x = np.stack(points.v.to_numpy())
+    pivots = x[::30]
+    d = np.sqrt(((x[:, None, :] - pivots) ** 2).sum(axis=2))
+    cell = d.argmin(axis=1)
+    rows = [
+        {"cell": c, "n": len(own), "radius": d[cell == c, c].max(), "low": own.min(axis=0).tobytes(), "high": own.max(axis=0).tobytes()}
+        for c, own in ((c, x[cell == c]) for c in np.unique(cell))
+    ]
+    want = _knn_brute(points, 15)
+    r = np.array([want[i][1][-1] for i in points.flow_id])
+    row, visited, _ = N.CellBounds(pivots, rows).reach(x, r, 15)
+    place = dict(zip(points.flow_id, cell))
+    needed = {(i, place[n]) for i, own in enumerate(points.flow_id) for n in want[own][0]}
+    assert needed <= set(zip(row.tolist(), visited.tolist()))
+    assert len(row) < 0.25 * len(x) * len(rows)
+
+
+@pytest.mark.parametrize("small_cells", [4, 32])
+def test_exact_knn_over_many_cells(spark, small_cells):
+    # Made-up points: clusters, equal points and lone points far from all others.
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(size=(300, 4)) + rng.integers(0, 4, (300, 1)) * 9, np.ones((40, 4)), rng.normal(size=(5, 4)) * 500])
+    pdf = pd.DataFrame({"flow_id": np.arange(len(x)), "v": x.tolist()})
+    got = N.knn_graph(spark.createDataFrame(pdf), 8, cell_points=small_cells).toPandas()
+    want = _knn_brute(pdf, 8)
+    assert len(got) == 8 * len(x)
+    for fid, g in got.groupby("flow_id"):
+        assert g.sort_values("rank").neighbor_id.tolist() == want[fid][0].tolist()
+
+
 @pytest.mark.parametrize("table", ["sf0.001", "sf0.01", "odd"])
 def test_approx_knn_recall(spark, data_dir, table):
     points = neighbours.model_points(spark, f"{data_dir}/{table}").toPandas()
