@@ -11,7 +11,7 @@ from flowlens.operators.clean import clean_flows as clean_recipe
 from flowlens.plans.common import capture_files
 from flowlens.session import run_dir
 from flowlens.sources import captures as K
-from flowlens.sources.sinks import csv_sink, parquet_sink
+from flowlens.sources.sinks import Workspace, csv_sink, parquet_sink
 from flowlens.sources.tables import CAPTURE_LINES, parquet_scan, read_table
 
 log = logging.getLogger(__name__)
@@ -222,9 +222,14 @@ def capture_file_audit(spark: SparkSession, root: str) -> DataFrame:
     count, flows, flows that cleaning keeps, and the expected columns that its header lacks.
     """
     lines = capture_lines(spark, root)
-    flows, _ = K.parse_capture_lines(lines, keep=("file_path",))
-    clean = clean_parsed(flows).groupBy("file_path").agg(F.count("*").alias("clean_flows"))
-    files = K.line_outcomes(lines).join(clean, "file_path", "left").withColumn("file_name", K.base_name(F.col("file_path")))
+    work = Workspace(spark, "capture_file_audit")
+    headers = work.save(K.column_index(K.file_headers(lines), [c for c, _ in K.FLOW_COLUMNS]), "headers")
+    with_header = lines.join(K.bounded_broadcast(headers, K.MAX_BROADCAST_HEADERS), "file_path")
+    # The cleaning rules read each parsed cell several times, so the lines are parsed into a table first.
+    flows = work.save(K.parse_with_headers(with_header, keep=("file_path",))[0], "flows")
+    clean = work.save(clean_parsed(flows).groupBy("file_path").agg(F.count("*").alias("clean_flows")), "clean")
+    work.drop("flows")
+    files = K.line_outcomes(lines, headers=headers).join(clean, "file_path", "left").withColumn("file_name", K.base_name(F.col("file_path")))
     listed = capture_files(spark, root).where("file_name is not null").select("file_name", F.lit(True).alias("listed")).distinct()
     counts = ["lines", "repeated_headers", "set_aside", "flows", "clean_flows"]
     return files.join(listed, "file_name", "full").select(

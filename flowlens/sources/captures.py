@@ -307,13 +307,16 @@ def line_outcomes(
     lines: DataFrame,
     columns: Sequence[tuple[str, str]] = FLOW_COLUMNS,
     max_broadcast_headers: int = MAX_BROADCAST_HEADERS,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """Per file, what :func:`parse_capture_lines` makes of its lines, and the columns its header lacks.
 
-    ``lines`` is 1 (the header) + ``repeated_headers`` + ``set_aside`` + ``flows``.
+    ``lines`` is 1 (the header) + ``repeated_headers`` + ``set_aside`` + ``flows``.  ``headers`` is
+    the :func:`column_index` of ``columns``, where it has been worked out already.
     """
     names = [c for c, _ in columns]
-    headers = column_index(file_headers(lines), names)
+    if headers is None:
+        headers = column_index(file_headers(lines), names)
     columns_array = F.array(*[F.lit(n) for n in names])
     lacking = F.transform(F.arrays_zip(columns_array.alias("name"), F.col("field_index").alias("at")), lambda c: F.when(c["at"].isNull(), c["name"]))
     headers = headers.withColumn("missing_columns", F.array_sort(F.array_compact(lacking)))

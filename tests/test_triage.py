@@ -13,6 +13,7 @@ from flowlens.operators.features import merge_equal_rows
 from flowlens.operators.history import recent_history
 from flowlens.operators.incidents import group_incidents
 from flowlens.operators.metrics import per_class_report
+from flowlens.plans import ingest
 from flowlens.plans.baselines import attack_type_classifier
 from flowlens.sources import captures as K
 
@@ -67,6 +68,12 @@ def test_every_line_of_a_file_is_accounted_for(spark):
     assert found == {"d/a.csv": (5, 1, 1, 2, ["y"]), "b.csv": (1, 0, 0, 0, ["x", "y"]), "c.csv": (2, 0, 1, 0, ["x"])}
 
 
+def test_cleaning_does_not_parse_capture_cells_again(spark, tiny):
+    found = ingest.capture_file_audit(spark, tiny)
+    assert "try_cast" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.agg(F.sum("clean_flows")).first()[0] == ingest.raw_to_cleaned(spark, tiny).count() > 0
+
+
 def test_per_class_report(spark):
     table = spark.createDataFrame([("a", "a"), ("a", "b"), ("b", "b"), ("c", "b")], "class string, predicted string")
     found = {r["class"]: tuple(r)[1:] for r in per_class_report(table).collect()}
