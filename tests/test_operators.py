@@ -300,3 +300,25 @@ def test_grouped_describe_matches_pandas(spark):
         if len(v) > 1:
             assert r["std"] == pytest.approx(v.std())
     assert len(got) == 6
+
+
+def test_first_rows_with_copies_of_the_last_one(spark):
+    rows = [(i // 3, i % 2, i) for i in range(600)] + [(900, None, 0)]
+    table = spark.createDataFrame(rows, "flow_id long, y int, n long")
+    ordered = S.with_order(table, 5, "test-copies", bits=4)
+    for quota in (0, 1, 50, 51, 52, 300, 400):
+        marked = S.first_k(ordered, "y", {0: quota, 1: 7})
+        taken = marked.filter("_selected").toPandas()
+        assert marked.count() == len(rows)
+        assert taken.groupby("y").size().to_dict() == {y: min(300, q) for y, q in ((0, quota), (1, 7)) if q}
+        keys = marked.filter("y = 0").toPandas().sort_values(S.BUCKET, kind="stable")
+        in_order = keys.sort_values([S.BUCKET, S.KEY])[S.KEY].tolist()[:quota]
+        assert sorted(in_order) == sorted(taken[taken.y == 0][S.KEY])
+
+
+def test_capping_reads_the_rows_only_to_choose_from_them(spark):
+    table = spark.createDataFrame([(i, int(i < 20), float(i)) for i in range(200)], "flow_id long, y int, x double")
+    chosen = S.cap_groups(table.where("x >= 0"), "y", 50, 7, "test-cap", only=[0])
+    plan = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan and "Join" not in plan and "Window" not in plan
+    assert chosen.groupBy("y").count().orderBy("y").collect() == [(0, 50), (1, 20)]
